@@ -15,6 +15,8 @@ from linger.sources.store import VersionedStore
 from linger.sources.topic import read_topic_files
 from linger.streaming import jobs
 from linger.streaming.dwell_state import UPDATE_SCHEMA
+from linger.streaming.exactly_once import start_exactly_once
+from linger.streaming.exactly_once import totals as exactly_once_totals
 
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +83,15 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(
         "topic string, partition int, offset bigint, value string, batch_id bigint"
     ).parquet(f"{root}/messages")
+
+
+def exactly_once_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-key dwell totals of the exactly-once job, run twice over the log
+    (the second run finds every position consumed and changes nothing)."""
+    root = work_dir(spark, "exactly-once")
+    store = VersionedStore(spark, f"{root}/store")
+    for _ in range(2):
+        jobs.run_to_end(
+            start_exactly_once(_log_stream(spark, data_dir), f"{root}/store", f"{root}/checkpoint", trigger=None)
+        )
+    return exactly_once_totals(store)
