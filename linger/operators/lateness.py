@@ -244,3 +244,40 @@ def expire_history(distinct: DataFrame, keys: Sequence[str] = KEYS, retention_ms
         .where(F.col("_newest") - F.col("ts_ms") <= retention_ms)
         .select(*keys, "ts_ms")
     )
+
+
+def compat_credit(ts: Column, prev: Column, nxt: Column, gap_ms: int = GAP_MS) -> Column:
+    """A late sighting's correction as the original state object computes it.
+
+    Differences from the exact correction: a gap counts on a late path only when
+    strictly below the limit, and a late row that splits a gap of exactly the
+    limit is credited both sides although that gap was already counted.
+    Neighbours are those of :func:`find_neighbours` (null when missing or beyond
+    the limit); a row before the key's history earns the gap to its successor.
+    """
+
+    def strict(g: Column) -> Column:
+        return F.when(g < F.lit(gap_ms), g).otherwise(F.lit(0).cast("long"))
+
+    split = prev.isNull() | nxt.isNull() | (nxt - prev >= F.lit(gap_ms))
+    gained = F.coalesce(strict(ts - prev), F.lit(0)) + F.coalesce(strict(nxt - ts), F.lit(0))
+    return F.when(split, gained).otherwise(F.lit(0).cast("long"))
+
+
+def late_compensation_compat(
+    classified: DataFrame,
+    keys: Sequence[str] = KEYS,
+    gap_ms: int = GAP_MS,
+    slice_ms: int = SLICE_MS,
+) -> DataFrame:
+    """Late-row corrections with the original quirks (see :func:`compat_credit`)."""
+    keys = list(keys)
+    n = find_neighbours(classified, keys, gap_ms, slice_ms)
+    c = compat_credit(F.col("ts_ms"), F.col("prev_ts"), F.col("next_ts"), gap_ms)
+    return n.where(F.col("arrival") != ON_TIME).select(
+        *keys,
+        "ts_ms",
+        F.col("first_batch").alias("batch_id"),
+        "arrival",
+        c.cast("long").alias("credit_ms"),
+    )

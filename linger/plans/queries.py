@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linger.functions.keys import norm_mac
-from linger.operators import approx, ingest, lateness, reports, sessions, state
+from linger.operators import approx, ingest, lateness, reports, sessions, state, watermarks
 from linger.settings import KEYS, MS_PER_DAY, RETENTION_MS
 from linger.sources import kvstore, offsets
 from linger.sources.tables import read_log, read_table
@@ -185,6 +185,11 @@ def late_compensation(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_compensation(_classified(spark, data_dir))
 
 
+def late_compensation_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-row corrections with the original quirks at the gap limit."""
+    return lateness.late_compensation_compat(_classified(spark, data_dir))
+
+
 def on_time_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time credited per key and batch by that batch's on-time sightings."""
     return lateness.on_time_dwell(_classified(spark, data_dir))
@@ -455,3 +460,14 @@ def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices with at least one percent of all sighting messages."""
     return approx.heavy_devices(_valid(spark, data_dir), 0.01)
+
+
+def active_devices_5min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct devices per shop in five-minute windows, as the footfall stream
+    leaves them when fed one arrival batch per micro-batch (ten-minute watermark)."""
+    return watermarks.active_devices(_valid(spark, data_dir))
+
+
+def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits as the sessionizing stream emits them under a four-hour global watermark."""
+    return watermarks.watermarked_visits(_valid(spark, data_dir))

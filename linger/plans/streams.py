@@ -14,7 +14,7 @@ from linger.settings import KEYS, work_dir
 from linger.sources.store import VersionedStore
 from linger.sources.topic import read_topic_files
 from linger.streaming import jobs
-from linger.streaming.dwell_state import UPDATE_SCHEMA
+from linger.streaming.dwell_state import COMPAT_SCHEMA, UPDATE_SCHEMA
 from linger.streaming.exactly_once import start_exactly_once
 from linger.streaming.exactly_once import totals as exactly_once_totals
 
@@ -95,3 +95,31 @@ def exactly_once_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
             start_exactly_once(_log_stream(spark, data_dir), f"{root}/store", f"{root}/checkpoint", trigger=None)
         )
     return exactly_once_totals(store)
+
+
+def stream_dwell_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-key totals exactly as the original state function computes them."""
+    root = work_dir(spark, "dwell-compat")
+    jobs.run_to_end(
+        jobs.start_change_feed(
+            _log_stream(spark, data_dir), f"{root}/feed", f"{root}/checkpoint", trigger=None, compat=True
+        )
+    )
+    feed = spark.read.schema(COMPAT_SCHEMA).parquet(f"{root}/feed")
+    return jobs.latest_per_key(feed, ["dwell_ms", "max_ts", "entries"])
+
+
+def approx_shop_visitors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct devices ever seen per shop, kept by a streaming sketch."""
+    root = work_dir(spark, "shop-visitors")
+    store = VersionedStore(spark, f"{root}/store")
+    query = (
+        jobs.shop_visitors_stream(_log_stream(spark, data_dir))
+        .writeStream.outputMode("complete")
+        .foreachBatch(jobs.TableSnapshot(store, "visitors"))
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    jobs.run_to_end(query)
+    return store.read("visitors", "shop_id string, devices bigint")

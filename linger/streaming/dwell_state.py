@@ -137,3 +137,111 @@ class DwellProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+COMPAT_SCHEMA = "batch_id bigint, shop_id string, mac string, dwell_ms bigint, max_ts bigint, entries bigint"
+_HISTORY_SCHEMA = "history array<bigint>, inserts int, dwell_ms bigint, max_ts bigint"
+
+
+class CompatHistory:
+    """The original per-key state object: a sorted distinct history of sighting
+    times, a running total, a mark and an insert counter that sweeps expired
+    history every ``sweep_every`` new on-time inserts."""
+
+    def __init__(self, history, inserts, dwell_ms, max_ts, gap_ms, retention_ms, sweep_every=10):
+        self.h = list(history)
+        self.inserts = inserts
+        self.dwell = dwell_ms
+        self.max_ts = max_ts
+        self.gap = gap_ms
+        self.retention = retention_ms
+        self.sweep_every = sweep_every
+
+    def _strict(self, g: int) -> int:
+        return g if g < self.gap else 0
+
+    def add_late(self, t: int) -> None:
+        import bisect
+
+        pos = bisect.bisect_left(self.h, t)
+        if pos < len(self.h) and self.h[pos] == t:
+            return
+        if not self.h:
+            self.h.append(t)
+            self.max_ts = t
+            return
+        self.h.insert(pos, t)
+        if pos == 0:
+            self.dwell += self._strict(self.h[1] - self.h[0])
+        elif pos == len(self.h) - 1:
+            # Unreachable for late rows: the mark is always in the history.
+            self.max_ts = t
+        elif self.h[pos + 1] - self.h[pos - 1] >= self.gap:
+            self.dwell += self._strict(self.h[pos] - self.h[pos - 1]) + self._strict(self.h[pos + 1] - self.h[pos])
+
+    def add_on_time(self, t: int) -> None:
+        import bisect
+
+        pos = bisect.bisect_left(self.h, t)
+        if pos < len(self.h) and self.h[pos] == t:
+            return
+        self.h.insert(pos, t)
+        self.max_ts = self.h[-1]
+        self.inserts += 1
+        if self.inserts % self.sweep_every == 0:
+            newest = self.h[-1]
+            cut = 0
+            while cut < len(self.h) and newest - self.h[cut] > self.retention:
+                cut += 1
+            del self.h[:cut]
+            self.inserts = 0
+
+    def add_batch(self, times: list[int]) -> None:
+        """One arrival batch of a key's sighting times, copies included."""
+        mark = self.max_ts
+        on_time = sorted(x for x in times + [mark] if x >= mark and x > 0)
+        late = sorted(x for x in times if x < mark) if mark != 0 else []
+        self.dwell += sum(b - a if b - a <= self.gap else 0 for a, b in zip(on_time, on_time[1:]))
+        for t in late:
+            self.add_late(t)
+        for t in on_time:
+            self.add_on_time(t)
+
+
+class CompatDwellProcessor(StatefulProcessor):
+    """Per-key totals exactly as the original state function computes them,
+    quirks included: a strict limit on late paths, double counting of a split
+    gap of exactly the limit, sweep-dependent expiry and late epoch rows."""
+
+    def __init__(self, gap_ms: int = GAP_MS, retention_ms: int = RETENTION_MS) -> None:
+        self.gap_ms = gap_ms
+        self.retention_ms = retention_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("history", _HISTORY_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frame = pd.concat(list(rows), ignore_index=True).sort_values(["batch_id", "ts_ms"])
+        if self.state.exists():
+            history, inserts, dwell, max_ts = self.state.get()
+        else:
+            history, inserts, dwell, max_ts = [], 0, 0, 0
+        obj = CompatHistory(history, inserts, dwell, max_ts, self.gap_ms, self.retention_ms)
+        out = []
+        for batch, part in frame.groupby("batch_id", sort=True):
+            obj.add_batch(part["ts_ms"].astype("int64").tolist())
+            out.append((int(batch), obj.dwell, obj.max_ts, len(obj.h)))
+        self.state.update((obj.h, obj.inserts, obj.dwell, obj.max_ts))
+        yield pd.DataFrame(
+            {
+                "batch_id": [o[0] for o in out],
+                "shop_id": [key[0]] * len(out),
+                "mac": [key[1]] * len(out),
+                "dwell_ms": [o[1] for o in out],
+                "max_ts": [o[2] for o in out],
+                "entries": [o[3] for o in out],
+            }
+        )
+
+    def close(self) -> None:
+        pass

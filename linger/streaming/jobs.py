@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linger.operators.ingest import parse_sightings, rejects, valid_sightings
 from linger.settings import GAP_MS, KEYS, RETENTION_MS
 from linger.sources.store import VersionedStore
-from linger.streaming.dwell_state import UPDATE_SCHEMA, DwellProcessor
+from linger.streaming.dwell_state import COMPAT_SCHEMA, UPDATE_SCHEMA, CompatDwellProcessor, DwellProcessor
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 TOTALS_SCHEMA = "shop_id string, mac string, dwell_ms bigint, max_ts bigint, too_late bigint"
@@ -46,6 +46,29 @@ def dwell_updates(
     )
 
 
+def compat_updates(log: DataFrame, gap_ms: int = GAP_MS, retention_ms: int = RETENTION_MS) -> DataFrame:
+    """The change feed of the original state function (columns of ``COMPAT_SCHEMA``).
+
+    Every decoded row is fed, copies and times at or before the epoch included,
+    as the original job saw them.
+    """
+    log.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    accepted = parse_sightings(log).where(F.col("reject_reason").isNull())
+    return (
+        accepted.select(*KEYS, "ts_ms", "batch_id")
+        .groupBy(*KEYS)
+        .transformWithStateInPandas(
+            CompatDwellProcessor(gap_ms, retention_ms), COMPAT_SCHEMA, "Append", "None"
+        )
+    )
+
+
+def latest_per_key(feed: DataFrame, columns: list[str]) -> DataFrame:
+    """Each key's row of its latest batch in a change feed."""
+    latest = F.max_by(F.struct(*columns), "batch_id")
+    return feed.groupBy(*KEYS).agg(latest.alias("_l")).select(*KEYS, *[F.col(f"_l.{c}").alias(c) for c in columns])
+
+
 def final_totals(updates: DataFrame) -> DataFrame:
     """Each key's current total from a change feed: totals, marks and counts only grow."""
     return updates.groupBy(*KEYS).agg(
@@ -77,16 +100,18 @@ def start_change_feed(
     trigger: str | None = "5 seconds",
     gap_ms: int = GAP_MS,
     retention_ms: int | None = RETENTION_MS,
+    compat: bool = False,
 ) -> StreamingQuery:
     """Start (or resume from ``checkpoint``) the dwell stream, appending its
     change feed to parquet at ``path``.
 
     ``trigger=None`` processes what is available and stops. The file sink and
-    the checkpoint together write every batch exactly once.
+    the checkpoint together write every batch exactly once. ``compat=True``
+    runs the original state function instead.
     """
+    feed = compat_updates(log, gap_ms, retention_ms) if compat else dwell_updates(log, gap_ms, retention_ms)
     writer = (
-        dwell_updates(log, gap_ms, retention_ms)
-        .writeStream.format("parquet")
+        feed.writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -165,3 +190,43 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def _event_time(log: DataFrame) -> DataFrame:
+    return sighting_stream(log).withColumn("event_time", F.timestamp_millis("ts_ms"))
+
+
+def active_devices_stream(log: DataFrame, window: str = "5 minutes", delay: str = "10 minutes") -> DataFrame:
+    """Distinct devices per shop in event-time windows under a global watermark.
+
+    One stateful aggregation keeps, per (shop, window), the set of devices seen
+    in it: at most the devices inside one shop during one window. A window's
+    count is appended and its state dropped at the end of the micro-batch whose
+    watermark passes the window's end; rows arriving for it later are dropped.
+    """
+    return (
+        _event_time(log)
+        .withWatermark("event_time", delay)
+        .groupBy("shop_id", F.window("event_time", window).alias("w"))
+        .agg(F.size(F.collect_set("mac")).cast("long").alias("devices"))
+        .select("shop_id", F.col("w.start").alias("window_start"), "devices")
+    )
+
+
+def shop_visitors_stream(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct devices ever seen per shop; a bounded sketch per shop."""
+    return sighting_stream(log).groupBy("shop_id").agg(F.approx_count_distinct("mac", rsd).alias("devices"))
+
+
+class TableSnapshot:
+    """``foreachBatch`` sink publishing a complete-mode result as a new version
+    of a store after every micro-batch."""
+
+    def __init__(self, store: VersionedStore, name: str) -> None:
+        self.store = store
+        self.name = name
+
+    def __call__(self, frame: DataFrame, epoch_id: int) -> None:
+        if epoch_id in self.store.versions():
+            return
+        self.store.commit(epoch_id, {self.name: frame})

@@ -15,7 +15,7 @@ from linger.sources.store import VersionedStore
 from linger.sources.tables import LOG_SCHEMA
 from linger.sources.topic import read_topic_files
 from linger.streaming import exactly_once, jobs
-from linger.streaming.dwell_state import UPDATE_SCHEMA
+from linger.streaming.dwell_state import COMPAT_SCHEMA, UPDATE_SCHEMA
 from tests.cases import CASES, case_log_rows
 
 
@@ -97,3 +97,33 @@ def test_exactly_once_survives_lost_checkpoint(spark, tmp_path):
     assert _by_shop(exactly_once.totals(store).collect()) == _expected(1)
     pos = {r["partition"]: r["next_offset"] for r in exactly_once.positions(store).collect()}
     assert pos[1] == 2
+
+
+COMPAT = {"d1": 0, "d2": 600, "d3": 127, "d4": 67, "d5": 60, "d6": 1}
+
+
+def test_compat_stream_reproduces_original_numbers(spark, tmp_path):
+    root = work_dir(spark, "case-compat")
+    out = f"{root}/feed"
+    for folder in _staged(spark, tmp_path, 3):
+        jobs.run_to_end(
+            jobs.start_change_feed(read_topic_files(spark, folder), out, f"{out}-ck", trigger=None, compat=True)
+        )
+    feed = spark.read.schema(COMPAT_SCHEMA).parquet(out)
+    got = _by_shop(jobs.latest_per_key(feed, ["dwell_ms"]).collect())
+    want = {name: v[1] * 1000 for name, v in CASES.items()}
+    want.update({k: v * 1000 for k, v in COMPAT.items()})
+    assert got == want
+
+
+def test_compat_late_credit_quirks(spark):
+    distinct = sessions.distinct_sightings(ingest.valid_sightings(ingest.parse_sightings(_log(spark))))
+    classified = lateness.classify_arrivals(distinct, retention_ms=None)
+    credits = {
+        r["shop_id"]: r["credit_ms"]
+        for r in lateness.late_compensation_compat(classified).collect()
+        if r["shop_id"] in ("d1", "d2", "c8", "c11")
+    }
+    # A late gap of exactly the limit earns nothing; splitting a counted gap of
+    # exactly the limit credits both sides again.
+    assert credits == {"d1": 0, "d2": 300000, "c8": 60000, "c11": 480000}
