@@ -44,20 +44,38 @@ def parse_sightings(log: DataFrame, on_error: str = "keep") -> DataFrame:
     """
     if on_error not in ("keep", "fail"):
         raise ValueError("on_error must be 'keep' or 'fail'")
-    body = decode_body("value")
-    df = log.withColumn("_m", body)
-    m = F.col("_m")
+    # The message is decoded and its time parsed once per row, as the output
+    # of a one-row generator: filters on the decoded fields then stay above it
+    # instead of being rewritten into repeated decoding below it.
+    with_body = log.withColumn("_m", decode_body("value"))
+    decoded = with_body.select(
+        *log.columns,
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("_m").alias("_msg"),
+                    event_time_ms(F.col("_m")["time"]).alias("_ts"),
+                )
+            )
+        ),
+    )
+    m = F.col("_msg")
     not_json = m.isNull() | m["_corrupt_record"].isNotNull()
-    shop_id = F.when(~not_json, m["id"])
-    mac = F.when(~not_json, m["mac"])
-    ts = event_time_ms(m["time"])
-    missing_key = (
-        shop_id.isNull() | (shop_id == F.lit("")) | mac.isNull() | (mac == F.lit(""))
+    timed = decoded.select(
+        *log.columns,
+        F.when(~not_json, m["id"]).alias("shop_id"),
+        F.when(~not_json, m["mac"]).alias("mac"),
+        F.when(~not_json, m["mmac"]).alias("mmac"),
+        F.when(~not_json, m["time"]).alias("time_text"),
+        not_json.alias("_bad"),
+        F.when(~not_json, F.col("_ts")).alias("_ts"),
     )
+    shop_id, mac = F.col("shop_id"), F.col("mac")
+    missing_key = shop_id.isNull() | (shop_id == F.lit("")) | mac.isNull() | (mac == F.lit(""))
     reason = (
-        F.when(not_json, F.lit("bad_json"))
+        F.when(F.col("_bad"), F.lit("bad_json"))
         .when(missing_key, F.lit("missing_key"))
-        .when(ts.isNull(), F.lit("bad_time"))
+        .when(F.col("_ts").isNull(), F.lit("bad_time"))
     )
     if on_error == "fail":
         reason = F.when(
@@ -70,16 +88,11 @@ def parse_sightings(log: DataFrame, on_error: str = "keep") -> DataFrame:
                 )
             ).cast("string"),
         )
-    out = (
-        df.withColumn("reject_reason", reason)
-        .withColumn("shop_id", shop_id)
-        .withColumn("mac", mac)
-        .withColumn("mmac", F.when(~not_json, m["mmac"]))
-        .withColumn("time_text", F.when(~not_json, m["time"]))
-        .withColumn("ts_ms", F.when(F.col("reject_reason").isNull(), ts))
-        .drop("_m")
+    return (
+        timed.withColumn("reject_reason", reason)
+        .withColumn("ts_ms", F.when(F.col("reject_reason").isNull(), F.col("_ts")))
+        .drop("_bad", "_ts")
     )
-    return out
 
 
 def rejects(parsed: DataFrame) -> DataFrame:

@@ -51,6 +51,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when its files give fewer splits.
+
+    A scan is split at file and row-group borders; a small archive written as
+    one row group would otherwise decode in a single task. Large inputs already
+    have more splits than cores and are returned as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived message log as a batch table."""
-    return read_table(spark, data_dir, "probe_log")
+    """The archived message log as a batch table, spread over the cores."""
+    return spread(read_table(spark, data_dir, "probe_log"))

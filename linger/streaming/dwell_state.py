@@ -7,10 +7,12 @@ For each (shop, device) the state keeps:
   visits as two arrays ``starts`` / ``ends``. A sighting inside a visit changes
   nothing, so visits replace points; the total is ``closed_ms`` plus the
   lengths of the open visits.
-* ``seen``: every sighting time already taken in, as a map in the state store.
-  It is read by point lookups only, so a device seen for months costs lookups,
-  not memory. It makes first arrival exact: a repeat, a replay or a second
-  sensor's copy never counts twice.
+* ``seen``: every sighting time already taken in, as a map in the state store
+  from the UTC hour to that hour's sorted times. Only the hours a micro-batch
+  touches are read and written, so a device seen for months costs lookups, not
+  memory, and an entry never holds more than one hour of times. It makes first
+  arrival exact: a repeat, a replay or a second sensor's copy never counts
+  twice.
 
 Rows of one micro-batch are taken in order of their arrival batch
 (``batch_id``); each batch's sightings are judged against the mark left by the
@@ -40,6 +42,7 @@ from linger.settings import GAP_MS, RETENTION_MS
 # not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_HOUR_MS = 3_600_000
 UPDATE_SCHEMA = (
     "batch_id bigint, shop_id string, mac string, dwell_ms bigint, max_ts bigint, too_late bigint"
 )
@@ -75,36 +78,59 @@ class DwellProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.visits = handle.getValueState("visits", _VISITS_SCHEMA)
-        self.seen = handle.getMapState("seen", "ts_ms bigint", "first_batch bigint")
-
-    def _new_sightings(self, rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
-        frame = pd.concat(list(rows), ignore_index=True)
-        first = frame.groupby("ts_ms", sort=False)["batch_id"].min().reset_index()
-        keep = []
-        for ts, batch in zip(first["ts_ms"].tolist(), first["batch_id"].tolist()):
-            if self.seen.containsKey((ts,)):
-                keep.append(False)
+        self.seen = handle.getMapState("seen", "hour bigint", "times array<bigint>")
+
+    def _new_sightings(self, rows: Iterator[pd.DataFrame], known: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct times never taken in before, with their first batch, in
+        arrival order (batch, then time)."""
+        parts = list(rows)
+        ts = np.concatenate([p["ts_ms"].to_numpy(dtype=np.int64) for p in parts])
+        batch = np.concatenate([p["batch_id"].to_numpy(dtype=np.int64) for p in parts])
+        order = np.lexsort((batch, ts))
+        ts, batch = ts[order], batch[order]
+        first = np.ones(len(ts), dtype=bool)
+        first[1:] = ts[1:] != ts[:-1]
+        ts, batch = ts[first], batch[first]
+        hours = ts // _HOUR_MS
+        keep = np.ones(len(ts), dtype=bool)
+        cuts = np.flatnonzero(np.diff(hours)) + 1
+        starts = np.concatenate([[0], cuts])
+        for lo, hr, part in zip(starts.tolist(), hours[starts].tolist(), np.split(ts, cuts)):
+            old = self.seen.getValue((hr,)) if known else None
+            if old is not None:
+                prior = np.asarray(old[0], dtype=np.int64)
+                fresh = ~np.isin(part, prior)
+                keep[lo : lo + len(part)] = fresh
+                if not fresh.any():
+                    continue
+                merged = np.union1d(prior, part)
             else:
-                self.seen.updateValue((ts,), (batch,))
-                keep.append(True)
-        return first[keep].sort_values(["batch_id", "ts_ms"])
+                merged = part
+            self.seen.updateValue((hr,), (merged.tolist(),))
+        ts, batch = ts[keep], batch[keep]
+        order = np.lexsort((ts, batch))
+        return ts[order], batch[order]
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = self._new_sightings(rows)
-        if new.empty:
+        stored = self.visits.get()
+        known = stored is not None
+        ts_all, batches = self._new_sightings(rows, known)
+        if len(ts_all) == 0:
             return
-        if self.visits.exists():
-            max_ts, closed, too_late, starts, ends = self.visits.get()
+        if known:
+            max_ts, closed, too_late, starts, ends = stored
             starts = np.asarray(starts, dtype=np.int64)
             ends = np.asarray(ends, dtype=np.int64)
         else:
             max_ts, closed, too_late = 0, 0, 0
             starts = ends = np.empty(0, dtype=np.int64)
-        out_batch, out_dwell, out_max, out_late = [], [], [], []
-        ts_all = new["ts_ms"].to_numpy(dtype=np.int64)
-        batches = new["batch_id"].to_numpy(dtype=np.int64)
         cuts = np.flatnonzero(np.diff(batches)) + 1
-        for chunk_ts, chunk_b in zip(np.split(ts_all, cuts), np.split(batches, cuts)):
+        n = len(cuts) + 1
+        out_batch = np.empty(n, dtype=np.int64)
+        out_dwell = np.empty(n, dtype=np.int64)
+        out_max = np.empty(n, dtype=np.int64)
+        out_late = np.empty(n, dtype=np.int64)
+        for i, (chunk_ts, chunk_b) in enumerate(zip(np.split(ts_all, cuts), np.split(batches, cuts))):
             if self.retention_ms is not None and max_ts > 0:
                 late = chunk_ts < max_ts - self.retention_ms
                 too_late += int(late.sum())
@@ -113,22 +139,21 @@ class DwellProcessor(StatefulProcessor):
                 starts, ends = merge_visits(
                     np.concatenate([starts, chunk_ts]), np.concatenate([ends, chunk_ts]), self.gap_ms
                 )
-                max_ts = max(max_ts, int(chunk_ts.max()))
-            out_batch.append(int(chunk_b[0]))
-            out_dwell.append(int(closed + (ends - starts).sum()))
-            out_max.append(max_ts)
-            out_late.append(too_late)
+                max_ts = max(max_ts, int(chunk_ts[-1]))
+            out_batch[i] = chunk_b[0]
+            out_dwell[i] = closed + int((ends - starts).sum())
+            out_max[i] = max_ts
+            out_late[i] = too_late
         if self.retention_ms is not None and len(starts):
             done = ends < max_ts - self.retention_ms - self.gap_ms
             closed += int((ends[done] - starts[done]).sum())
             starts, ends = starts[~done], ends[~done]
         self.visits.update((max_ts, closed, too_late, starts.tolist(), ends.tolist()))
-        n = len(out_batch)
         yield pd.DataFrame(
             {
                 "batch_id": out_batch,
-                "shop_id": [key[0]] * n,
-                "mac": [key[1]] * n,
+                "shop_id": np.full(n, key[0], dtype=object),
+                "mac": np.full(n, key[1], dtype=object),
                 "dwell_ms": out_dwell,
                 "max_ts": out_max,
                 "too_late": out_late,
