@@ -84,17 +84,18 @@ def classify_arrivals(
 
 
 def _with_border_copies(rows: DataFrame, gap_ms: int, slice_ms: int) -> DataFrame:
-    """Rows tagged with their slice, plus copies of rows within the gap of a
-    slice border placed in the adjacent slice as context."""
+    """Rows tagged with their time slice, each also copied (``_own`` false) into
+    the adjacent slice when it lies within the gap of that border, in one pass."""
     if slice_ms < gap_ms:
         raise ValueError("slice width must be at least the gap limit")
-    own = rows.withColumn("_slice", time_slice("ts_ms", slice_ms)).withColumn("_own", F.lit(True))
-    offset = F.col("ts_ms") - F.col("_slice") * F.lit(slice_ms)
-    to_prev = own.where(offset <= gap_ms).withColumn("_slice", F.col("_slice") - 1)
-    to_next = own.where(F.lit(slice_ms) - offset <= gap_ms).withColumn("_slice", F.col("_slice") + 1)
-    return own.unionByName(to_prev.withColumn("_own", F.lit(False))).unionByName(
-        to_next.withColumn("_own", F.lit(False))
+    sl = time_slice("ts_ms", slice_ms)
+    offset = F.col("ts_ms") - sl * F.lit(slice_ms)
+    places = F.array(
+        F.struct(sl.alias("_slice"), F.lit(True).alias("_own")),
+        F.when(offset <= gap_ms, F.struct((sl - 1).alias("_slice"), F.lit(False).alias("_own"))),
+        F.when(F.lit(slice_ms) - offset <= gap_ms, F.struct((sl + 1).alias("_slice"), F.lit(False).alias("_own"))),
     )
+    return rows.select("*", F.inline(F.array_compact(places)))
 
 
 def find_neighbours(
@@ -102,19 +103,23 @@ def find_neighbours(
     keys: Sequence[str] = KEYS,
     gap_ms: int = GAP_MS,
     slice_ms: int = SLICE_MS,
+    candidate: Column | None = None,
 ) -> DataFrame:
     """For each distinct sighting, its nearest known neighbours when it arrived.
 
     ``prev_ts``: the largest earlier time of the key that had arrived by the same
     batch; ``next_ts``: the smallest later time that had arrived in an earlier
     batch. Either is null when none lies within the gap limit, since a farther
-    neighbour earns nothing. Adds both columns to the input's columns.
+    neighbour earns nothing. ``candidate`` optionally limits which rows may serve
+    as neighbours (all rows still get theirs). Adds both columns to the input's.
     """
     keys = list(keys)
     cols = distinct.columns
     rows = _with_border_copies(distinct, gap_ms, slice_ms)
     order = Window.partitionBy(*keys, "_slice").orderBy("ts_ms")
     pair = F.struct(F.col("first_batch").alias("b"), F.col("ts_ms").alias("t"))
+    if candidate is not None:
+        pair = F.when(candidate, pair)
     below = F.collect_list(pair).over(order.rangeBetween(-gap_ms, -1))
     above = F.collect_list(pair).over(order.rangeBetween(1, gap_ms))
     b = F.col("first_batch")
@@ -127,6 +132,17 @@ def find_neighbours(
     )
 
 
+def insert_credit(ts: Column, prev: Column, nxt: Column, gap_ms: int = GAP_MS) -> Column:
+    """The exact change in dwell when ``ts`` is slotted between its neighbours:
+    ``f(t - prev) + f(next - t) - f(next - prev)``, a missing side counting 0.
+
+    For an on-time sighting there is no later known neighbour and this is the
+    credit of the gap to its predecessor.
+    """
+    c = credit(ts - prev, gap_ms) + credit(nxt - ts, gap_ms) - credit(nxt - prev, gap_ms)
+    return c.cast("long")
+
+
 def late_compensation(
     classified: DataFrame,
     keys: Sequence[str] = KEYS,
@@ -142,14 +158,13 @@ def late_compensation(
     """
     keys = list(keys)
     n = find_neighbours(classified, keys, gap_ms, slice_ms)
-    t, p, x = F.col("ts_ms"), F.col("prev_ts"), F.col("next_ts")
-    c = credit(t - p, gap_ms) + credit(x - t, gap_ms) - credit(x - p, gap_ms)
+    c = insert_credit(F.col("ts_ms"), F.col("prev_ts"), F.col("next_ts"), gap_ms)
     return n.where(F.col("arrival") != ON_TIME).select(
         *keys,
         "ts_ms",
         F.col("first_batch").alias("batch_id"),
         "arrival",
-        c.cast("long").alias("credit_ms"),
+        c.alias("credit_ms"),
     )
 
 
@@ -177,31 +192,6 @@ def on_time_dwell(classified: DataFrame, keys: Sequence[str] = KEYS, gap_ms: int
     )
 
 
-def batch_credits(
-    classified: DataFrame,
-    keys: Sequence[str] = KEYS,
-    gap_ms: int = GAP_MS,
-    slice_ms: int = SLICE_MS,
-) -> DataFrame:
-    """Per key and batch: the dwell added by the batch's new sightings and the
-    number of them that were too late (those add nothing).
-
-    ``classified`` must hold only the sightings that take part in the total;
-    the caller removes too-late rows first when retention applies, and counts
-    them separately.
-    """
-    keys = list(keys)
-    ontime = on_time_credits(classified, keys, gap_ms).select(*keys, "first_batch", "credit_ms")
-    late = late_compensation(classified, keys, gap_ms, slice_ms).select(
-        *keys, F.col("batch_id").alias("first_batch"), "credit_ms"
-    )
-    return (
-        ontime.unionByName(late)
-        .groupBy(*keys, F.col("first_batch").alias("batch_id"))
-        .agg(F.sum("credit_ms").alias("added_ms"))
-    )
-
-
 def running_totals(
     distinct: DataFrame,
     keys: Sequence[str] = KEYS,
@@ -211,26 +201,27 @@ def running_totals(
 ) -> DataFrame:
     """Each key's total after every batch in which it received new sightings.
 
-    With ``retention_ms`` set, too-late sightings are left out of the total and
-    counted in ``too_late`` (cumulative). Totals never decrease; the last row of
-    a key equals its order-free dwell over the sightings taken in.
+    Every sighting is credited with the change it makes when slotted in, in
+    arrival order; too-late sightings (with ``retention_ms`` set) are counted in
+    ``too_late`` (cumulative), earn nothing and are no one's neighbour. Totals
+    never decrease; the last row of a key equals its order-free dwell over the
+    sightings taken in.
     """
     keys = list(keys)
     classified = classify_arrivals(distinct, keys, retention_ms)
-    taken = classified.where(F.col("arrival") != TOO_LATE)
-    added = batch_credits(taken, keys, gap_ms, slice_ms)
-    rejected = (
-        classified.groupBy(*keys, F.col("first_batch").alias("batch_id"))
-        .agg(F.count(F.when(F.col("arrival") == TOO_LATE, 1)).alias("_tl"))
+    taken = F.col("arrival") != TOO_LATE
+    with_nb = find_neighbours(classified, keys, gap_ms, slice_ms, candidate=taken)
+    gained = F.when(taken, insert_credit(F.col("ts_ms"), F.col("prev_ts"), F.col("next_ts"), gap_ms))
+    per_batch = with_nb.groupBy(*keys, F.col("first_batch").alias("batch_id")).agg(
+        F.sum(gained).alias("_added"), F.count(F.when(~taken, 1)).alias("_tl")
     )
-    per_batch = rejected.join(added, [*keys, "batch_id"], "left")
     upto = Window.partitionBy(*keys).orderBy("batch_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     return per_batch.select(
         *keys,
         "batch_id",
-        F.coalesce(F.sum("added_ms").over(upto), F.lit(0)).cast("long").alias("dwell_ms"),
+        F.coalesce(F.sum("_added").over(upto), F.lit(0)).cast("long").alias("dwell_ms"),
         F.sum("_tl").over(upto).cast("long").alias("too_late"),
     )
 
