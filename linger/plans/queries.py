@@ -471,3 +471,28 @@ def active_devices_5min(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits as the sessionizing stream emits them under a four-hour global watermark."""
     return watermarks.watermarked_visits(_valid(spark, data_dir))
+
+
+def spelling_dwell_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shop and normalised device address seen under more than one spelling:
+    the merged dwell beside the sum of the raw spellings' totals.
+
+    Spellings of one device split its visits, so the raw totals undercount;
+    ``gap_ms`` is what merging recovers.
+    """
+    valid = _valid(spark, data_dir)
+    raw = sessions.dwell_time(sessions.distinct_sightings(valid)).select(
+        F.trim("shop_id").alias("shop_id"), norm_mac("mac").alias("mac"), "dwell_ms"
+    )
+    split = raw.groupBy("shop_id", "mac").agg(
+        F.count(F.lit(1)).alias("spellings"), F.sum("dwell_ms").alias("split_ms")
+    ).where(F.col("spellings") > 1)
+    merged = dwell_normalized(spark, data_dir).withColumnRenamed("dwell_ms", "merged_ms")
+    return split.join(merged, ["shop_id", "mac"]).select(
+        "shop_id",
+        "mac",
+        "spellings",
+        "split_ms",
+        "merged_ms",
+        (F.col("merged_ms") - F.col("split_ms")).alias("gap_ms"),
+    )
