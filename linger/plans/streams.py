@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linger.settings import KEYS, work_dir
 from linger.sources.store import VersionedStore
+from linger.sources.tables import read_table
 from linger.sources.topic import read_topic_files
 from linger.streaming import jobs
 from linger.streaming.dwell_state import COMPAT_SCHEMA, UPDATE_SCHEMA
 from linger.streaming.exactly_once import start_exactly_once
+from linger.streaming.kv_sinks import KV_SCHEMA, PositionCommitter, TotalsPublisher, seed
 from linger.streaming.exactly_once import totals as exactly_once_totals
 
 
@@ -123,3 +125,38 @@ def approx_shop_visitors_stream(spark: SparkSession, data_dir: str) -> DataFrame
     )
     jobs.run_to_end(query)
     return store.read("visitors", "shop_id string, devices bigint")
+
+
+def commit_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The position store after the plain consumer read the log from the stored
+    positions and committed after each micro-batch; a second run over the same
+    log changes nothing."""
+    root = work_dir(spark, "positions")
+    store = VersionedStore(spark, f"{root}/store")
+    seed(store, "positions", read_table(spark, data_dir, "probe_offsets"))
+    for _ in range(2):
+        query = (
+            _log_stream(spark, data_dir)
+            .writeStream.foreachBatch(PositionCommitter(store))
+            .option("checkpointLocation", f"{root}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        jobs.run_to_end(query)
+    return store.read("positions", KV_SCHEMA)
+
+
+def upsert_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key-value totals store after the dwell stream published over it."""
+    root = work_dir(spark, "totals-kv")
+    store = VersionedStore(spark, f"{root}/store")
+    seed(store, "totals", read_table(spark, data_dir, "dwell_kv"))
+    query = (
+        jobs.dwell_updates(_log_stream(spark, data_dir))
+        .writeStream.foreachBatch(TotalsPublisher(store))
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    jobs.run_to_end(query)
+    return store.read("totals", KV_SCHEMA)
