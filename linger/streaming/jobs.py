@@ -230,3 +230,23 @@ class TableSnapshot:
         if epoch_id in self.store.versions():
             return
         self.store.commit(epoch_id, {self.name: frame})
+
+
+def stream_state(spark, checkpoint: str) -> DataFrame:
+    """The dwell stream's per-key state as of its last committed micro-batch,
+    read from the checkpoint with Spark's state data source: mark, too-late
+    count, the closed part of the total, the open visits and the total."""
+    state = spark.read.format("statestore").option("stateVarName", "visits").load(checkpoint)
+    v = F.col("value")
+    open_ms = F.aggregate(
+        F.zip_with(v["ends"], v["starts"], lambda e, s: e - s), F.lit(0).cast("long"), lambda acc, x: acc + x
+    )
+    return state.select(
+        F.col("key.shop_id").alias("shop_id"),
+        F.col("key.mac").alias("mac"),
+        v["max_ts"].alias("max_ts"),
+        v["too_late"].alias("too_late"),
+        v["closed_ms"].alias("closed_ms"),
+        F.size(v["starts"]).alias("open_visits"),
+        (v["closed_ms"] + open_ms).alias("dwell_ms"),
+    )

@@ -83,6 +83,7 @@ def test_live_stream_across_restarts(spark, tmp_path):
             jobs.run_to_end(jobs.start_change_feed(stream, out, f"{out}-ck", trigger=None, retention_ms=retention))
         feed = spark.read.schema(UPDATE_SCHEMA).parquet(out)
         assert _by_shop(jobs.final_totals(feed).collect()) == _expected(column)
+        assert _by_shop(jobs.stream_state(spark, f"{out}-ck").collect()) == _expected(column)
 
 
 def test_exactly_once_survives_lost_checkpoint(spark, tmp_path):
