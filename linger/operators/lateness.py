@@ -238,7 +238,7 @@ def expire_history(distinct: DataFrame, keys: Sequence[str] = KEYS, retention_ms
 
 
 def compat_credit(ts: Column, prev: Column, nxt: Column, gap_ms: int = GAP_MS) -> Column:
-    """A late sighting's correction as the original state object computes it.
+    """A late sighting's correction under the compatibility semantics.
 
     Differences from the exact correction: a gap counts on a late path only when
     strictly below the limit, and a late row that splits a gap of exactly the
@@ -261,7 +261,7 @@ def late_compensation_compat(
     gap_ms: int = GAP_MS,
     slice_ms: int = SLICE_MS,
 ) -> DataFrame:
-    """Late-row corrections with the original quirks (see :func:`compat_credit`)."""
+    """Late-row corrections under the compatibility semantics (see :func:`compat_credit`)."""
     keys = list(keys)
     n = find_neighbours(classified, keys, gap_ms, slice_ms)
     c = compat_credit(F.col("ts_ms"), F.col("prev_ts"), F.col("next_ts"), gap_ms)

@@ -186,7 +186,7 @@ def late_compensation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_compensation_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late-row corrections with the original quirks at the gap limit."""
+    """Late-row corrections under the compatibility semantics at the gap limit."""
     return lateness.late_compensation_compat(_classified(spark, data_dir))
 
 

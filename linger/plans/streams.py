@@ -100,7 +100,7 @@ def exactly_once_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dwell_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-key totals exactly as the original state function computes them."""
+    """Per-key totals under the compatibility semantics, from the compat stream."""
     root = work_dir(spark, "dwell-compat")
     jobs.run_to_end(
         jobs.start_change_feed(

@@ -169,7 +169,7 @@ _HISTORY_SCHEMA = "history array<bigint>, inserts int, dwell_ms bigint, max_ts b
 
 
 class CompatHistory:
-    """The original per-key state object: a sorted distinct history of sighting
+    """Per-key state under the compatibility semantics: a sorted distinct history of sighting
     times, a running total, a mark and an insert counter that sweeps expired
     history every ``sweep_every`` new on-time inserts."""
 
@@ -234,8 +234,7 @@ class CompatHistory:
 
 
 class CompatDwellProcessor(StatefulProcessor):
-    """Per-key totals exactly as the original state function computes them,
-    quirks included: a strict limit on late paths, double counting of a split
+    """Per-key totals under the compatibility semantics: a strict limit on late paths, double counting of a split
     gap of exactly the limit, sweep-dependent expiry and late epoch rows."""
 
     def __init__(self, gap_ms: int = GAP_MS, retention_ms: int = RETENTION_MS) -> None:

@@ -47,10 +47,9 @@ def dwell_updates(
 
 
 def compat_updates(log: DataFrame, gap_ms: int = GAP_MS, retention_ms: int = RETENTION_MS) -> DataFrame:
-    """The change feed of the original state function (columns of ``COMPAT_SCHEMA``).
+    """The change feed under the compatibility semantics (columns of ``COMPAT_SCHEMA``).
 
-    Every decoded row is fed, copies and times at or before the epoch included,
-    as the original job saw them.
+    Every decoded row is fed, copies and times at or before the epoch included.
     """
     log.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     accepted = parse_sightings(log).where(F.col("reject_reason").isNull())
@@ -107,7 +106,7 @@ def start_change_feed(
 
     ``trigger=None`` processes what is available and stops. The file sink and
     the checkpoint together write every batch exactly once. ``compat=True``
-    runs the original state function instead.
+    runs the compatibility semantics instead.
     """
     feed = compat_updates(log, gap_ms, retention_ms) if compat else dwell_updates(log, gap_ms, retention_ms)
     writer = (

@@ -103,7 +103,7 @@ def test_exactly_once_survives_lost_checkpoint(spark, tmp_path):
 COMPAT = {"d1": 0, "d2": 600, "d3": 127, "d4": 67, "d5": 60, "d6": 1}
 
 
-def test_compat_stream_reproduces_original_numbers(spark, tmp_path):
+def test_compat_stream_numbers(spark, tmp_path):
     root = work_dir(spark, "case-compat")
     out = f"{root}/feed"
     for folder in _staged(spark, tmp_path, 3):
