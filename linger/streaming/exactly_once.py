@@ -53,15 +53,22 @@ class ExactlyOnceDwell:
             .drop("next_offset")
         )
         parsed = parse_sightings(fresh).persist()
+        cached = [parsed]
         try:
             new_rejects = rejects(parsed).select(
                 "partition", "offset", "batch_id", "value", F.col("reject_reason").alias("reason")
             )
             candidates = distinct_sightings(valid_sightings(parsed))
             seen = store.read_all("seen", SEEN_SCHEMA)
-            new = candidates.join(seen, [*KEYS, "ts_ms"], "left_anti")
+            # Used by the state fold and written as this version's seen delta.
+            new = candidates.join(seen, [*KEYS, "ts_ms"], "left_anti").persist()
+            cached.append(new)
+            def hold(frame: DataFrame) -> DataFrame:
+                cached.append(frame.persist())
+                return frame
+
             state = advance_state(
-                store.read("state", ADVANCING_STATE_SCHEMA), new, KEYS, self.gap_ms, self.retention_ms
+                store.read("state", ADVANCING_STATE_SCHEMA), new, KEYS, self.gap_ms, self.retention_ms, hold=hold
             )
             ends = parsed.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
             offsets = positions.unionByName(ends).groupBy("partition").agg(
@@ -77,7 +84,8 @@ class ExactlyOnceDwell:
                 },
             )
         finally:
-            parsed.unpersist()
+            for frame in cached:
+                frame.unpersist()
 
 
 def start_exactly_once(
