@@ -6,7 +6,10 @@ holding four tables that are always published together:
 
 * ``offsets``: next offset to read per partition;
 * ``state``: per-key history, total, mark and too-late count;
-* ``seen``: the sightings taken in by that version (an append-only log);
+* ``seen``: the sightings taken in by that version (an append-only log),
+  sorted by UTC hour: a repeat has the same time as its original, so a
+  micro-batch filters on the hours its own sightings fall in and parquet
+  statistics skip the rest;
 * ``rejects``: the messages that version quarantined, with their reason.
 
 A step reads the latest committed version, drops rows below the stored
@@ -30,7 +33,8 @@ from linger.settings import GAP_MS, KEYS, RETENTION_MS
 from linger.sources.store import VersionedStore
 
 OFFSETS_SCHEMA = "partition int, next_offset bigint"
-SEEN_SCHEMA = "shop_id string, mac string, ts_ms bigint"
+SEEN_SCHEMA = "shop_id string, mac string, ts_ms bigint, hour bigint"
+_HOUR_MS = 3_600_000
 REJECTS_SCHEMA = "partition int, offset bigint, batch_id bigint, value string, reason string"
 
 
@@ -58,10 +62,15 @@ class ExactlyOnceDwell:
             new_rejects = rejects(parsed).select(
                 "partition", "offset", "batch_id", "value", F.col("reject_reason").alias("reason")
             )
-            candidates = distinct_sightings(valid_sightings(parsed))
-            seen = store.read_all("seen", SEEN_SCHEMA)
+            candidates = distinct_sightings(valid_sightings(parsed)).withColumn(
+                "hour", F.floor(F.col("ts_ms") / F.lit(_HOUR_MS)).cast("long")
+            )
+            # The hours this micro-batch touches: a short list, bounded by the
+            # time span of one batch of arrivals.
+            hours = [r["hour"] for r in candidates.select("hour").distinct().collect()]
+            seen = store.read_all("seen", SEEN_SCHEMA).where(F.col("hour").isin(hours))
             # Used by the state fold and written as this version's seen delta.
-            new = candidates.join(seen, [*KEYS, "ts_ms"], "left_anti").persist()
+            new = candidates.join(seen, [*KEYS, "ts_ms", "hour"], "left_anti").persist()
             cached.append(new)
             def hold(frame: DataFrame) -> DataFrame:
                 cached.append(frame.persist())
@@ -78,7 +87,7 @@ class ExactlyOnceDwell:
                 version,
                 {
                     "state": state,
-                    "seen": new.select(*KEYS, "ts_ms"),
+                    "seen": new.select(*KEYS, "ts_ms", "hour").sortWithinPartitions("hour"),
                     "rejects": new_rejects,
                     "offsets": offsets,
                 },
