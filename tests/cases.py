@@ -64,5 +64,3 @@ def case_log_rows():
     rows.append(("wifi-probe", 1, 1, None, message("d6", "aa:bb:cc:dd:ee:ff", 0), log_ts, 1))
     return rows
 
-
-EXPECTED_D6 = 0
