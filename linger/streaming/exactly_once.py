@@ -128,3 +128,12 @@ def quarantine(store: VersionedStore) -> DataFrame:
 def positions(store: VersionedStore) -> DataFrame:
     """The committed next offset per partition."""
     return store.read("offsets", OFFSETS_SCHEMA)
+
+
+def starting_offsets(store: VersionedStore) -> dict[int, int]:
+    """Committed positions as ``{partition: next_offset}``, to start a Kafka
+    stream where the store left off when its checkpoint is lost.
+
+    One entry per topic partition: a short list, read on the driver.
+    """
+    return {r["partition"]: r["next_offset"] for r in positions(store).collect()}
