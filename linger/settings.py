@@ -29,13 +29,15 @@ MS_PER_DAY = 86_400_000
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's files, below the session's checkpoint dir.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage. Only when the
-    session has none (a local session) a local folder is made and set as the
-    checkpoint dir, so later calls share it.
+    On a cluster ``spark.checkpoint.dir`` must name shared storage. Only a
+    local-mode session without one gets a local folder, set as its checkpoint
+    dir so later calls share it.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to shared storage for streaming and published jobs")
         base = tempfile.mkdtemp(prefix="linger-")
         sc.setCheckpointDir(base)
     path = base.rstrip("/") + f"/{name}-{uuid.uuid4().hex[:12]}"
