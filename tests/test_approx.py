@@ -78,3 +78,14 @@ def test_approx_top_devices(spark):
             assert mac not in got
     for mac, est in got.items():
         assert abs(est - counts[mac]) <= 0.001 * n
+
+
+def test_shop_visitors_stream(spark):
+    from linger.plans import streams
+
+    got = {r["shop_id"]: r["devices"] for r in streams.approx_shop_visitors_stream(spark, FOLDER).collect()}
+    exact = dict(_exact("SELECT shop_id, count(DISTINCT mac) FROM valid GROUP BY shop_id"))
+    assert set(got) == set(exact)
+    errors = [abs(got[s] - n) / n for s, n in exact.items()]
+    assert max(errors) <= 0.10
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
