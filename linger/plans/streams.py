@@ -22,7 +22,9 @@ from linger.streaming.exactly_once import totals as exactly_once_totals
 
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_topic_files(spark, data_dir, "probe_log.parquet")
+    return read_topic_files(
+        spark, data_dir, "probe_log.parquet", spread_to=spark.sparkContext.defaultParallelism
+    )
 
 
 def _change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

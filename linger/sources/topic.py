@@ -62,10 +62,17 @@ def read_topic_files(
     folder: str,
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    spread_to: int | None = None,
 ) -> DataFrame:
     """Stream archived log files (parquet, names matching ``pattern`` in
-    ``folder``) with the declared schema, files in order of arrival."""
+    ``folder``) with the declared schema, files in order of arrival.
+
+    ``spread_to`` round-robins each micro-batch over that many tasks before
+    decoding, for archives whose files are too few to split (the Kafka source's
+    ``minPartitions`` option does the same for a topic).
+    """
     reader = spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(spread_to) if spread_to else stream
