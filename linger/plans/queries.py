@@ -32,6 +32,11 @@ def _distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.distinct_sightings(_valid(spark, data_dir))
 
 
+def distinct_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct valid sightings of a folder's log with first arrival batch and copies."""
+    return _distinct(spark, data_dir)
+
+
 # ---------------------------------------------------------------- decoding
 
 

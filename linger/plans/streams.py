@@ -9,7 +9,9 @@ session's checkpoint dir.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from linger.plans import queries
 from linger.settings import KEYS, work_dir
 from linger.sources.store import VersionedStore
 from linger.sources.tables import read_table
@@ -162,3 +164,17 @@ def upsert_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     jobs.run_to_end(query)
     return store.read("totals", KV_SCHEMA)
+
+
+def compat_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key: the exact total (four-hour retention) beside the total under the
+    compatibility semantics, and their difference (a side without the key
+    counts 0), to size what the compatibility rules moved in published totals."""
+    exact = queries.stream_totals(queries.distinct_from(spark, data_dir)).select(*KEYS, F.col("dwell_ms").alias("exact_ms"))
+    compat = stream_dwell_compat(spark, data_dir).select(*KEYS, F.col("dwell_ms").alias("compat_ms"))
+    return exact.join(compat, list(KEYS), "full").select(
+        *KEYS,
+        "exact_ms",
+        "compat_ms",
+        (F.coalesce("compat_ms", F.lit(0)) - F.coalesce("exact_ms", F.lit(0))).alias("drift_ms"),
+    )

@@ -128,3 +128,15 @@ def test_compat_late_credit_quirks(spark):
     # A late gap of exactly the limit earns nothing; splitting a counted gap of
     # exactly the limit credits both sides again.
     assert credits == {"d1": 0, "d2": 300000, "c8": 60000, "c11": 480000}
+
+
+def test_compat_drift_is_small_and_keyed(spark):
+    from linger.plans import streams
+    from tests.conftest import data_dir
+
+    rows = streams.compat_drift(spark, data_dir("sf0.01")).collect()
+    keys = [(r["shop_id"], r["mac"]) for r in rows]
+    assert len(keys) == len(set(keys))
+    assert all(r["drift_ms"] == (r["compat_ms"] or 0) - (r["exact_ms"] or 0) for r in rows)
+    total = sum(r["exact_ms"] or 0 for r in rows)
+    assert sum(abs(r["drift_ms"]) for r in rows) < 0.05 * total
