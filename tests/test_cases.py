@@ -140,3 +140,17 @@ def test_compat_drift_is_small_and_keyed(spark):
     assert all(r["drift_ms"] == (r["compat_ms"] or 0) - (r["exact_ms"] or 0) for r in rows)
     total = sum(r["exact_ms"] or 0 for r in rows)
     assert sum(abs(r["drift_ms"]) for r in rows) < 0.05 * total
+
+
+def test_board_with_processing_time_trigger(spark, tmp_path):
+    root = work_dir(spark, "case-board")
+    folder = next(_staged(spark, tmp_path, 1))
+    query = jobs.start_totals_board(read_topic_files(spark, folder), f"{root}/store", f"{root}/ck", trigger="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    store = VersionedStore(spark, f"{root}/store")
+    assert _by_shop(store.read("totals", jobs.TOTALS_SCHEMA).collect()) == _expected(1)
+    board = {r["shop_id"]: (r["keys"], r["dwell_ms"]) for r in store.read("board", jobs.BOARD_SCHEMA).collect()}
+    assert board == {shop: (1, ms) for shop, ms in _expected(1).items()}
