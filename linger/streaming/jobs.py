@@ -17,6 +17,7 @@ from linger.operators.ingest import parse_sightings, rejects, valid_sightings
 from linger.settings import GAP_MS, KEYS, RETENTION_MS
 from linger.sources.store import VersionedStore
 from linger.streaming.dwell_state import COMPAT_SCHEMA, UPDATE_SCHEMA, CompatDwellProcessor, DwellProcessor
+from linger.streaming.visit_state import VISIT_SCHEMA, VisitProcessor
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 TOTALS_SCHEMA = "shop_id string, mac string, dwell_ms bigint, max_ts bigint, too_late bigint"
@@ -249,3 +250,15 @@ def stream_state(spark, checkpoint: str) -> DataFrame:
         F.size(v["starts"]).alias("open_visits"),
         (v["closed_ms"] + open_ms).alias("dwell_ms"),
     )
+
+
+def visit_stream(log: DataFrame, delay: str = "4 hours", gap_ms: int = GAP_MS) -> DataFrame:
+    """Visits under the stream's event-time watermark, each appended once the
+    watermark shows it can no longer grow (columns of ``VISIT_SCHEMA``)."""
+    log.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    return (
+        _event_time(log)
+        .withWatermark("event_time", delay)
+        .groupBy(*KEYS)
+        .transformWithStateInPandas(VisitProcessor(gap_ms), VISIT_SCHEMA, "Append", "EventTime")
+    )

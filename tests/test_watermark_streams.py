@@ -1,5 +1,5 @@
-"""The global-watermark footfall stream, fed one arrival batch per micro-batch,
-gives what the batch derivation computes. The sightings are made up for the test."""
+"""The global-watermark streams, fed one arrival batch per micro-batch, give
+what the batch derivations compute. The sightings are made up for the test."""
 
 from __future__ import annotations
 
@@ -89,3 +89,16 @@ def test_footfall_stream_matches_derivation(spark, tmp_path):
     # The late row of batch 3 in shop s1 at second 100 fell behind the watermark.
     exact = watermarks.active_devices(valid)
     assert _rows_of(exact.where(F.col("window_start") == F.timestamp_millis(F.lit(BASE * 1000))), cols)[0][2] == 2
+
+
+def test_visit_stream_matches_derivation(spark, tmp_path):
+    log = _files(spark, str(tmp_path / "log"))
+    stream = read_topic_files(spark, str(tmp_path / "log"), max_files_per_trigger=1)
+    got = _run(spark, jobs.visit_stream(stream), "append", work_dir(spark, "visits"))
+    valid = ingest.valid_sightings(ingest.parse_sightings(log))
+    want = watermarks.watermarked_visits(valid)
+    cols = ["shop_id", "mac", "start_ts", "end_ts", "duration_ms", "sightings"]
+    final = (max(BASE + s[3] for s in SIGHTINGS) - 14_400) * 1000
+    closed = [r for r in _rows_of(want, cols) if r[3] + 300_000 < final]
+    # Visits the final watermark has not passed are still open and not emitted.
+    assert _rows_of(got, cols) == closed and len(closed) >= 8
