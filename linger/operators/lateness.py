@@ -123,8 +123,14 @@ def find_neighbours(
     below = F.collect_list(pair).over(order.rangeBetween(-gap_ms, -1))
     above = F.collect_list(pair).over(order.rangeBetween(1, gap_ms))
     b = F.col("first_batch")
-    prev_ts = F.array_max(F.transform(F.filter(below, lambda x: x["b"] <= b), lambda x: x["t"]))
-    next_ts = F.array_min(F.transform(F.filter(above, lambda x: x["b"] < b), lambda x: x["t"]))
+    none = F.lit(None).cast("long")
+    # One pass over each frame: the nearest eligible time below and above.
+    prev_ts = F.aggregate(
+        below, none, lambda acc, x: F.when((x["b"] <= b) & (acc.isNull() | (x["t"] > acc)), x["t"]).otherwise(acc)
+    )
+    next_ts = F.aggregate(
+        above, none, lambda acc, x: F.when((x["b"] < b) & (acc.isNull() | (x["t"] < acc)), x["t"]).otherwise(acc)
+    )
     return (
         rows.select(*cols, "_own", prev_ts.alias("prev_ts"), next_ts.alias("next_ts"))
         .where("_own")
