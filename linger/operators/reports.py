@@ -41,14 +41,19 @@ def top_k_per_group(df: DataFrame, group: str, salt_by: str, order: list[Column]
     )
 
 
-def shop_totals(distinct: DataFrame, visits: DataFrame, totals: DataFrame) -> DataFrame:
-    """Per shop: distinct visiting devices, visits, total and average dwell."""
-    visitors = distinct.groupBy("shop_id").agg(F.countDistinct("mac").alias("visitors"))
-    nvisits = visits.groupBy("shop_id").agg(F.count(F.lit(1)).alias("visits"))
-    dwell = totals.groupBy("shop_id").agg(F.sum("dwell_ms").alias("dwell_ms"))
+def shop_totals(visits: DataFrame) -> DataFrame:
+    """Per shop: distinct visiting devices, visits, total and average dwell.
+
+    A shop's dwell is the sum of its visits' lengths, which equals the sum of
+    its keys' dwell totals, so one pass over the visits gives everything.
+    """
     return (
-        visitors.join(nvisits, "shop_id")
-        .join(dwell, "shop_id")
+        visits.groupBy("shop_id")
+        .agg(
+            F.countDistinct("mac").alias("visitors"),
+            F.count(F.lit(1)).alias("visits"),
+            F.sum("duration_ms").alias("dwell_ms"),
+        )
         .withColumn("avg_dwell_ms", (F.col("dwell_ms") / F.col("visitors")).cast("double"))
     )
 
@@ -213,16 +218,22 @@ def new_vs_returning(visits: DataFrame) -> DataFrame:
     )
 
 
-def device_shop_breadth(distinct: DataFrame, visits: DataFrame) -> DataFrame:
-    """Per device: shops and UTC days it was seen in, its visits and total dwell."""
-    seen = distinct.groupBy("mac").agg(
+def device_shop_breadth(visits: DataFrame) -> DataFrame:
+    """Per device: shops and UTC days it was seen in, its visits and total dwell.
+
+    Visits have no gap over the limit, so a visit seen on its first and last day
+    has sightings on every day between: the days a device was seen are the days
+    its visits cover.
+    """
+    days = F.sequence(utc_date("start_ts"), utc_date("end_ts"))
+    per_day = visits.select("mac", "shop_id", "duration_ms", F.posexplode(days).alias("_pos", "_day"))
+    first = F.col("_pos") == 0
+    return per_day.groupBy("mac").agg(
         F.countDistinct("shop_id").alias("shops"),
-        F.countDistinct(utc_date("ts_ms")).alias("days"),
-    )
-    made = visits.groupBy("mac").agg(
-        F.count(F.lit(1)).alias("visits"), F.sum("duration_ms").alias("dwell_ms")
+        F.countDistinct("_day").alias("days"),
+        F.count(F.when(first, 1)).alias("visits"),
+        F.sum(F.when(first, F.col("duration_ms"))).alias("dwell_ms"),
     )
-    return seen.join(made, "mac").select("mac", "shops", "days", "visits", "dwell_ms")
 
 
 def shop_transitions(visits: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linger.functions.keys import norm_mac
 from linger.operators import approx, ingest, lateness, reports, sessions, state, watermarks
-from linger.settings import KEYS, MS_PER_DAY, RETENTION_MS
+from linger.settings import KEYS, MS_PER_DAY, RETENTION_MS, work_dir
 from linger.sources import kvstore, offsets
 from linger.sources.tables import read_log, read_table
 
@@ -32,6 +32,22 @@ def _distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.distinct_sightings(_valid(spark, data_dir))
 
 
+def pinned(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """Materialise a frame that several branches of one job read.
+
+    Branches of one plan are pruned differently, so Spark cannot share their
+    scans; without this every branch would read and decode the whole log again.
+    The frame is written once to the session's checkpoint dir (shared storage
+    on a cluster) and read back by each branch.
+    """
+    work_dir(spark, "pinned")
+    return frame.checkpoint(eager=True)
+
+
+def _pinned_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pinned(spark, _distinct(spark, data_dir))
+
+
 def distinct_from(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid sightings of a folder's log with first arrival batch and copies."""
     return _distinct(spark, data_dir)
@@ -94,7 +110,7 @@ def dedupe_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sighting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct sighting with the gap to the key's previous one and its credit."""
-    return sessions.sighting_gaps(_distinct(spark, data_dir))
+    return sessions.sighting_gaps(_pinned_distinct(spark, data_dir))
 
 
 def visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +160,7 @@ def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lateness.classify_arrivals(_distinct(spark, data_dir))
+    return lateness.classify_arrivals(_pinned_distinct(spark, data_dir))
 
 
 def stream_totals(distinct: DataFrame, retention_ms: int | None = RETENTION_MS) -> DataFrame:
@@ -202,14 +218,14 @@ def on_time_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's cumulative total after every batch that brought it new sightings."""
-    return lateness.running_totals(_distinct(spark, data_dir), retention_ms=None).select(
+    return lateness.running_totals(_pinned_distinct(spark, data_dir), retention_ms=None).select(
         *KEYS, "batch_id", "dwell_ms"
     )
 
 
 def stream_dwell_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dwell stream's change feed: new totals of the keys each batch touched."""
-    return lateness.running_totals(_distinct(spark, data_dir), retention_ms=RETENTION_MS).select(
+    return lateness.running_totals(_pinned_distinct(spark, data_dir), retention_ms=RETENTION_MS).select(
         "batch_id", *KEYS, "dwell_ms", "too_late"
     )
 
@@ -231,7 +247,7 @@ def too_late_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sightings at most four hours behind their key's newest one."""
-    return lateness.expire_history(_distinct(spark, data_dir))
+    return lateness.expire_history(_pinned_distinct(spark, data_dir))
 
 
 def late_rate_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +257,9 @@ def late_rate_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch health: messages, rejects, new, late and too-late sightings, keys."""
-    return reports.batch_stats(_parsed(spark, data_dir), _classified(spark, data_dir))
+    parsed = pinned(spark, _parsed(spark, data_dir).select("batch_id", *KEYS, "ts_ms", "reject_reason"))
+    distinct = sessions.distinct_sightings(ingest.valid_sightings(parsed))
+    return reports.batch_stats(parsed, lateness.classify_arrivals(distinct))
 
 
 # ---------------------------------------------------------------- stored state
@@ -253,17 +271,17 @@ def _state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored per-key state with the whole log folded in as one batch."""
-    return state.update_dwell(_state(spark, data_dir), _distinct(spark, data_dir))
+    return state.update_dwell(_state(spark, data_dir), _pinned_distinct(spark, data_dir))
 
 
 def fold_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored state with the log replayed onto it batch by batch."""
-    return state.fold_batches(_state(spark, data_dir), _distinct(spark, data_dir))
+    return state.fold_batches(_state(spark, data_dir), _pinned_distinct(spark, data_dir))
 
 
 def merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored histories with every new sighting added, crediting no time."""
-    return state.merge_history(_state(spark, data_dir), _valid(spark, data_dir))
+    return state.merge_history(_state(spark, data_dir), _distinct(spark, data_dir))
 
 
 def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,7 +359,7 @@ def import_totals_kv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals store after publishing the stream's totals over it."""
-    return kvstore.upsert_totals(_kv(spark, data_dir), stream_totals(_distinct(spark, data_dir)))
+    return kvstore.upsert_totals(_kv(spark, data_dir), stream_totals(_pinned_distinct(spark, data_dir)))
 
 
 def lookup_stored_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,11 +386,8 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_dwell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per shop: visitors, visits, total and average dwell."""
-    d = _distinct(spark, data_dir)
-    return reports.shop_totals(d, sessions.visits(d), sessions.dwell_time(d)).select(
-        "shop_id", "visitors", "visits", "dwell_ms", "avg_dwell_ms"
-    )
+    """Per shop: visitors, visits, total and average dwell, all from the visits."""
+    return reports.shop_totals(_visits(spark, data_dir))
 
 
 def top_shops_by_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,9 +452,8 @@ def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_shop_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per device: shops, days, visits and total dwell."""
-    d = _distinct(spark, data_dir)
-    return reports.device_shop_breadth(d, sessions.visits(d))
+    """Per device: shops, days, visits and total dwell, all from the visits."""
+    return reports.device_shop_breadth(_visits(spark, data_dir))
 
 
 def shop_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,14 +499,15 @@ def spelling_dwell_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     Spellings of one device split its visits, so the raw totals undercount;
     ``gap_ms`` is what merging recovers.
     """
-    valid = _valid(spark, data_dir)
+    valid = pinned(spark, _valid(spark, data_dir).select(*KEYS, "ts_ms", "batch_id"))
     raw = sessions.dwell_time(sessions.distinct_sightings(valid)).select(
         F.trim("shop_id").alias("shop_id"), norm_mac("mac").alias("mac"), "dwell_ms"
     )
     split = raw.groupBy("shop_id", "mac").agg(
         F.count(F.lit(1)).alias("spellings"), F.sum("dwell_ms").alias("split_ms")
     ).where(F.col("spellings") > 1)
-    merged = dwell_normalized(spark, data_dir).withColumnRenamed("dwell_ms", "merged_ms")
+    normal = valid.select(F.trim("shop_id").alias("shop_id"), norm_mac("mac").alias("mac"), "ts_ms", "batch_id")
+    merged = sessions.dwell_time(sessions.distinct_sightings(normal)).withColumnRenamed("dwell_ms", "merged_ms")
     return split.join(merged, ["shop_id", "mac"]).select(
         "shop_id",
         "mac",

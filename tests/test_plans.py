@@ -12,7 +12,9 @@ from tests.conftest import data_dir
 BATCH_JOBS = sorted(
     name
     for name, fn in inspect.getmembers(queries, inspect.isfunction)
-    if fn.__module__ == queries.__name__ and not name.startswith("_") and name != "stream_totals"
+    if fn.__module__ == queries.__name__
+    and not name.startswith("_")
+    and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
 )
 
 
