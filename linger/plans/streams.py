@@ -170,7 +170,8 @@ def compat_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key: the exact total (four-hour retention) beside the total under the
     compatibility semantics, and their difference (a side without the key
     counts 0), to size what the compatibility rules moved in published totals."""
-    exact = queries.stream_totals(queries.distinct_from(spark, data_dir)).select(*KEYS, F.col("dwell_ms").alias("exact_ms"))
+    sightings = queries.pinned(spark, queries.distinct_from(spark, data_dir))
+    exact = queries.stream_totals(sightings).select(*KEYS, F.col("dwell_ms").alias("exact_ms"))
     compat = stream_dwell_compat(spark, data_dir).select(*KEYS, F.col("dwell_ms").alias("compat_ms"))
     return exact.join(compat, list(KEYS), "full").select(
         *KEYS,
