@@ -133,9 +133,9 @@ def reject_summary(parsed: DataFrame) -> DataFrame:
 
 def parse_event_time(log: DataFrame) -> DataFrame:
     """Every distinct time text found in a JSON message, with its epoch ms or null."""
-    body = decode_body("value")
+    # Decoded once per row as a generator's output, like parse_sightings.
     texts = (
-        log.select(body.alias("m"))
+        log.select(F.inline(F.array(F.struct(decode_body("value").alias("m")))))
         .where(F.col("m").isNotNull() & F.col("m._corrupt_record").isNull())
         .select(F.col("m.time").alias("time_text"))
         .where(F.col("time_text").isNotNull())

@@ -484,12 +484,14 @@ def approx_top_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_devices_5min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct devices per shop in five-minute windows, as the footfall stream
     leaves them when fed one arrival batch per micro-batch (ten-minute watermark)."""
-    return watermarks.active_devices(_valid(spark, data_dir))
+    return watermarks.active_devices(pinned(spark, _valid(spark, data_dir).select(*KEYS, "ts_ms", "batch_id")))
 
 
 def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits as the sessionizing stream emits them under a four-hour global watermark."""
-    return watermarks.watermarked_visits(_valid(spark, data_dir))
+    return watermarks.watermarked_visits(
+        pinned(spark, _valid(spark, data_dir).select(*KEYS, "ts_ms", "batch_id"))
+    )
 
 
 def spelling_dwell_gap(spark: SparkSession, data_dir: str) -> DataFrame:
