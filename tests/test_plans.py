@@ -35,3 +35,11 @@ def test_flagship_reads_only_the_message(spark):
     assert scans and all("ReadSchema: struct<value:string>" in line for line in scans)
     # Decoded once: one JSON decode in the whole plan.
     assert plan.count("from_json(") == 1
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_log_decoded_once(spark, name):
+    df = getattr(queries, name)(spark, data_dir("sf0.001"))
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    assert final.count("from_json(") <= 1
