@@ -36,7 +36,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        if not sc.master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise ValueError("set spark.checkpoint.dir to shared storage for streaming and published jobs")
         base = tempfile.mkdtemp(prefix="linger-")
         sc.setCheckpointDir(base)
