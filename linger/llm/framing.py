@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def write_records(records: DataFrame, column: str, path: str, separator: str) -> None:
@@ -57,9 +59,7 @@ def scan_records(
         if here:
             yield _batch([{"file": here[0], "split": here[1], "split_bytes": position}], names, arrow)
 
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    arrow = to_arrow_schema(spark.createDataFrame([], schema).schema)
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
     return pieces.mapInArrow(run, schema)
 
 

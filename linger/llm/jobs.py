@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linger.llm import decontaminate, mixing, pieces, quality, secrets, simhash, token_records, warc
+from linger.llm import decontaminate, mixing, pieces, quality, repeats, secrets, simhash, token_records, warc
 from linger.llm.shipping import ship_package
 from linger.settings import work_dir
 
@@ -74,6 +74,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats text found elsewhere, and a digest of the rest."""
+    rest = repeats.remove_repeats(read(spark, data_dir, "documents"), work_dir(spark, "repeats"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix of all sources takes."""
     sizes = read(spark, data_dir, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))

@@ -63,8 +63,8 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_json: str, end_id:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part, frames = batch.slice(start, 500), []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    ids = encoder.encode(text.as_py()) + end
+                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
+                    ids += end
                     if not wide:
                         ids = np.frombuffer(ids, "<u4").astype("<u2").tobytes()
                     frames.append(frame(struct.pack("<?qB", doc_id is None, doc_id or 0, 4 if wide else 2) + ids))

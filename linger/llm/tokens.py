@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 # Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_200_000
 
 
 class WordEncoder:
@@ -26,18 +25,17 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers; null is empty."""
-        words = (text or "").encode().split()
-        new = {w for w in words if w not in self.known}
-        if new:
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = set(words)
-            listed = list(new)
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in listed], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(listed, found))
-        return b"".join(map(self.known.__getitem__, words))
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers; null is empty."""
+        split = [(t or "").encode().split() for t in texts]
+        new = {w for words in split for w in words if w not in self.known}
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
+            self.known.clear()
+            new = {w for words in split for w in words}
+        listed = list(new)
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in listed], add_special_tokens=False)
+        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(listed, found))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=2)
