@@ -19,9 +19,14 @@ def text_key(shop_id: Column | str, mac: Column | str) -> Column:
     return F.concat(_c(shop_id), F.lit("-"), _c(mac))
 
 
+def trimmed(text: Column | str) -> Column:
+    """The text without white space of any kind around it."""
+    return F.trim(_c(text), F.lit(" \t\n\r\f\x0b"))
+
+
 def norm_mac(mac: Column | str) -> Column:
     """One spelling per device: trimmed, lower case, colons between groups."""
-    return F.translate(F.lower(F.trim(_c(mac))), "-", ":")
+    return F.translate(F.lower(trimmed(mac)), "-", ":")
 
 
 def whole_number(text: Column | str) -> Column:

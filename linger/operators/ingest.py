@@ -22,17 +22,21 @@ from pyspark.sql import functions as F
 from linger.functions.keys import norm_mac, text_key
 from linger.functions.timeparse import event_time_ms
 
-# Fields of a message body; the last column collects text that is not JSON.
-MESSAGE_SCHEMA = "mmac string, id string, time string, mac string, _corrupt_record string"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+# Fields of a message body.
+MESSAGE_SCHEMA = "mmac string, id string, time string, mac string"
 
 REJECT_REASONS = ("bad_json", "missing_key", "bad_time")
 
 
-def decode_body(value: Column | str) -> Column:
-    """The message body as a struct; null or with ``_corrupt_record`` set when not JSON."""
+def decode_body(value: Column | str, schema: str = MESSAGE_SCHEMA) -> Column:
+    """The message body as a struct; null unless the value is exactly one JSON object.
+
+    The value is read as the only element of a list: text behind the object or a
+    second object would otherwise be ignored.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, MESSAGE_SCHEMA, _JSON_OPTIONS)
+    listed = F.from_json(F.concat(F.lit("["), v, F.lit("]")), f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
+    return F.when(v.rlike(r"\}\s*$") & (F.size(listed) == 1), F.try_element_at(listed, F.lit(1)))
 
 
 def parse_sightings(log: DataFrame, on_error: str = "keep") -> DataFrame:
@@ -60,7 +64,7 @@ def parse_sightings(log: DataFrame, on_error: str = "keep") -> DataFrame:
         ),
     )
     m = F.col("_msg")
-    not_json = m.isNull() | m["_corrupt_record"].isNotNull()
+    not_json = m.isNull()
     timed = decoded.select(
         *log.columns,
         F.when(~not_json, m["id"]).alias("shop_id"),
@@ -132,13 +136,15 @@ def reject_summary(parsed: DataFrame) -> DataFrame:
 
 
 def parse_event_time(log: DataFrame) -> DataFrame:
-    """Every distinct time text found in a JSON message, with its epoch ms or null."""
+    """Every distinct time text found in a JSON message, with its epoch ms or null.
+
+    A time that is not sent as a string is left out.
+    """
     # Decoded once per row as a generator's output, like parse_sightings.
     texts = (
-        log.select(F.inline(F.array(F.struct(decode_body("value").alias("m")))))
-        .where(F.col("m").isNotNull() & F.col("m._corrupt_record").isNull())
-        .select(F.col("m.time").alias("time_text"))
-        .where(F.col("time_text").isNotNull())
+        log.select(F.inline(F.array(F.struct(decode_body("value", "time variant")["time"].alias("time")))))
+        .where(F.schema_of_variant("time") == "STRING")
+        .select(F.variant_get("time", "$", "string").alias("time_text"))
         .distinct()
     )
     return texts.select("time_text", event_time_ms("time_text").alias("ts_ms"))

@@ -232,12 +232,20 @@ def running_totals(
     )
 
 
-def expire_history(distinct: DataFrame, keys: Sequence[str] = KEYS, retention_ms: int = RETENTION_MS) -> DataFrame:
-    """Distinct sightings at most the retention behind their key's newest one."""
+def expire_history(
+    distinct: DataFrame, keys: Sequence[str] = KEYS, retention_ms: int = RETENTION_MS, slice_ms: int = SLICE_MS
+) -> DataFrame:
+    """Distinct sightings at most the retention behind their key's newest one.
+
+    A key's newest time is joined to the time slices that can still hold kept
+    sightings, so one key's sightings never meet in one task.
+    """
     keys = list(keys)
     newest = distinct.groupBy(*keys).agg(F.max("ts_ms").alias("_newest"))
+    first, last = time_slice(F.col("_newest") - retention_ms, slice_ms), time_slice("_newest", slice_ms)
+    newest = newest.select(*keys, "_newest", F.explode(F.sequence(first, last)).alias("_slice"))
     return (
-        distinct.join(newest, keys)
+        distinct.withColumn("_slice", time_slice("ts_ms", slice_ms)).join(newest, [*keys, "_slice"])
         .where(F.col("_newest") - F.col("ts_ms") <= retention_ms)
         .select(*keys, "ts_ms")
     )

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linger.functions.keys import norm_mac
+from linger.functions.keys import norm_mac, trimmed
 from linger.operators import approx, ingest, lateness, reports, sessions, state, watermarks
 from linger.settings import KEYS, MS_PER_DAY, RETENTION_MS, work_dir
 from linger.sources import kvstore, offsets
@@ -141,16 +141,11 @@ def dwell_for_day(
 def dwell_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dwell per shop and device after merging spellings of one device address."""
     valid = _valid(spark, data_dir).select(
-        F.trim("shop_id").alias("shop_id"), norm_mac("mac").alias("mac"), "ts_ms", "batch_id"
+        trimmed("shop_id").alias("shop_id"), norm_mac("mac").alias("mac"), "ts_ms", "batch_id"
     )
     return sessions.dwell_time(sessions.distinct_sightings(valid))
 
 
-def backfill_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every key's dwell total and distinct sightings from the whole archived log."""
-    return sessions.dwell_summary(_distinct(spark, data_dir)).select(*KEYS, "dwell_ms", "sightings")
-
-
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.visits(_distinct(spark, data_dir))
 
@@ -223,13 +218,6 @@ def running_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_dwell_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dwell stream's change feed: new totals of the keys each batch touched."""
-    return lateness.running_totals(_pinned_distinct(spark, data_dir), retention_ms=RETENTION_MS).select(
-        "batch_id", *KEYS, "dwell_ms", "too_late"
-    )
-
-
 def too_late_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings that arrived more than the retention behind their key's mark."""
     return (
@@ -269,11 +257,6 @@ def _state(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dwell_state")
 
 
-def update_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored per-key state with the whole log folded in as one batch."""
-    return state.update_dwell(_state(spark, data_dir), _pinned_distinct(spark, data_dir))
-
-
 def fold_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored state with the log replayed onto it batch by batch."""
     return state.fold_batches(_state(spark, data_dir), _pinned_distinct(spark, data_dir))
@@ -306,6 +289,11 @@ def load_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _positions(spark, data_dir)
 
 
+def starting_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete starting offsets with which a restarted topic reader resumes."""
+    return offsets.starting_offsets(read_log(spark, data_dir), _positions(spark, data_dir))
+
+
 def resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows a restarted consumer must still read."""
     return offsets.resume_from_offsets(read_log(spark, data_dir), _positions(spark, data_dir)).select(
@@ -318,13 +306,6 @@ def offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.offset_ranges(read_log(spark, data_dir))
 
 
-def commit_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The position store after consuming the log from the stored positions."""
-    stored = read_table(spark, data_dir, "probe_offsets")
-    read = offsets.resume_from_offsets(read_log(spark, data_dir), offsets.load_offsets(stored))
-    return offsets.commit_positions(stored, read)
-
-
 def replayed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log positions read more than once."""
     return offsets.replayed_messages(read_log(spark, data_dir))
@@ -357,11 +338,6 @@ def import_totals_kv(spark: SparkSession, data_dir: str) -> DataFrame:
     return kvstore.import_totals_kv(_kv(spark, data_dir))
 
 
-def upsert_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals store after publishing the stream's totals over it."""
-    return kvstore.upsert_totals(_kv(spark, data_dir), stream_totals(_pinned_distinct(spark, data_dir)))
-
-
 def lookup_stored_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup requests answered from the stored totals."""
     return kvstore.lookup_stored(read_table(spark, data_dir, "lookup_keys"), _kv(spark, data_dir))
@@ -372,6 +348,12 @@ def lookup_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     return kvstore.lookup_totals(read_table(spark, data_dir, "lookup_keys"), _totals(spark, data_dir))
 
 
+def lookup_dwell_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup requests answered whatever the spelling of the shop or the device address."""
+    requests = read_table(spark, data_dir, "lookup_keys").withColumns({"shop_id": trimmed("shop_id"), "mac": norm_mac("mac")})
+    return kvstore.lookup_totals(requests, dwell_normalized(spark, data_dir))
+
+
 def key_text_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text keys that two different (shop, device) pairs would write to."""
     return kvstore.key_text_collisions(_distinct(spark, data_dir), _kv(spark, data_dir))
@@ -503,12 +485,12 @@ def spelling_dwell_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     valid = pinned(spark, _valid(spark, data_dir).select(*KEYS, "ts_ms", "batch_id"))
     raw = sessions.dwell_time(sessions.distinct_sightings(valid)).select(
-        F.trim("shop_id").alias("shop_id"), norm_mac("mac").alias("mac"), "dwell_ms"
+        trimmed("shop_id").alias("shop_id"), norm_mac("mac").alias("mac"), "dwell_ms"
     )
     split = raw.groupBy("shop_id", "mac").agg(
         F.count(F.lit(1)).alias("spellings"), F.sum("dwell_ms").alias("split_ms")
     ).where(F.col("spellings") > 1)
-    normal = valid.select(F.trim("shop_id").alias("shop_id"), norm_mac("mac").alias("mac"), "ts_ms", "batch_id")
+    normal = valid.select(trimmed("shop_id").alias("shop_id"), norm_mac("mac").alias("mac"), "ts_ms", "batch_id")
     merged = sessions.dwell_time(sessions.distinct_sightings(normal)).withColumnRenamed("dwell_ms", "merged_ms")
     return split.join(merged, ["shop_id", "mac"]).select(
         "shop_id",

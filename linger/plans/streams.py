@@ -1,6 +1,6 @@
 """Streaming jobs run over the archived log of one folder.
 
-Each function streams the folder's ``probe_log`` file from its first row with
+Each function streams the folder's ``probe_log`` table from its first row with
 the live job's code, runs until the available data is consumed, and returns
 what the job's sink holds. Checkpoints and sinks go to a new folder below the
 session's checkpoint dir.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linger.plans import queries
 from linger.settings import KEYS, work_dir
 from linger.sources.store import VersionedStore
-from linger.sources.tables import read_table
+from linger.sources.tables import read_table, table_path
 from linger.sources.topic import read_topic_files
 from linger.streaming import jobs
 from linger.streaming.dwell_state import COMPAT_SCHEMA, UPDATE_SCHEMA
@@ -24,9 +24,7 @@ from linger.streaming.exactly_once import totals as exactly_once_totals
 
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_topic_files(
-        spark, data_dir, "probe_log.parquet", spread_to=spark.sparkContext.defaultParallelism
-    )
+    return read_topic_files(spark, table_path(data_dir, "probe_log"))
 
 
 def _change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,10 @@ class VersionedStore:
         v = self.versions()
         return v[-1] if v else None
 
+    def next_version(self) -> int:
+        """The number for the next commit, whatever the writer's own count of batches."""
+        return (self.latest() or 0) + 1
+
     def table_path(self, version: int, name: str) -> str:
         return f"{self.root}/v{version:012d}/{name}"
 

@@ -10,8 +10,6 @@ interval.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,24 +23,21 @@ def read_topic_kafka(
     spark: SparkSession,
     bootstrap_servers: str,
     topic: str = TOPIC,
-    starting_offsets: dict[int, int] | None = None,
+    starting_offsets: str | None = None,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Stream ``topic`` from Kafka as text messages with the log's columns.
 
-    ``starting_offsets`` maps partition to the next offset to read; partitions
-    not listed start from the earliest offset. It applies only when the query
-    starts without a checkpoint.
+    ``starting_offsets`` is the text that :func:`linger.sources.offsets.starting_offsets`
+    gives; it names every partition of the topic, as the source requires. It
+    applies only when the query starts without a checkpoint.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
     )
-    if starting_offsets:
-        reader = reader.option("startingOffsets", json.dumps({topic: {str(p): o for p, o in starting_offsets.items()}}))
-    else:
-        reader = reader.option("startingOffsets", "earliest")
+    reader = reader.option("startingOffsets", starting_offsets or "earliest")
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     raw = reader.load()
@@ -59,20 +54,14 @@ def read_topic_kafka(
 
 def read_topic_files(
     spark: SparkSession,
-    folder: str,
-    pattern: str = "*.parquet",
+    path: str,
     max_files_per_trigger: int | None = None,
-    spread_to: int | None = None,
 ) -> DataFrame:
-    """Stream archived log files (parquet, names matching ``pattern`` in
-    ``folder``) with the declared schema, files in order of arrival.
-
-    ``spread_to`` round-robins each micro-batch over that many tasks before
-    decoding, for archives whose files are too few to split (the Kafka source's
-    ``minPartitions`` option does the same for a topic).
-    """
-    reader = spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", pattern)
+    """Stream the archived log at ``path``, a parquet file or a folder of them,
+    with the declared schema, files in order of arrival."""
+    reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(folder)
-    return stream.repartition(spread_to) if spread_to else stream
+    # The source takes a plain path for a folder; a pattern may also match a file.
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder}/{{{name}}}")

@@ -168,69 +168,45 @@ COMPAT_SCHEMA = "batch_id bigint, shop_id string, mac string, dwell_ms bigint, m
 _HISTORY_SCHEMA = "history array<bigint>, inserts int, dwell_ms bigint, max_ts bigint"
 
 
-class CompatHistory:
-    """Per-key state under the compatibility semantics: a sorted distinct history of sighting
-    times, a running total, a mark and an insert counter that sweeps expired
-    history every ``sweep_every`` new on-time inserts."""
-
-    def __init__(self, history, inserts, dwell_ms, max_ts, gap_ms, retention_ms, sweep_every=10):
-        self.h = list(history)
-        self.inserts = inserts
-        self.dwell = dwell_ms
-        self.max_ts = max_ts
-        self.gap = gap_ms
-        self.retention = retention_ms
-        self.sweep_every = sweep_every
-
-    def _strict(self, g: int) -> int:
-        return g if g < self.gap else 0
-
-    def add_late(self, t: int) -> None:
-        import bisect
-
-        pos = bisect.bisect_left(self.h, t)
-        if pos < len(self.h) and self.h[pos] == t:
-            return
-        if not self.h:
-            self.h.append(t)
-            self.max_ts = t
-            return
-        self.h.insert(pos, t)
-        if pos == 0:
-            self.dwell += self._strict(self.h[1] - self.h[0])
-        elif pos == len(self.h) - 1:
-            # Unreachable for late rows: the mark is always in the history.
-            self.max_ts = t
-        elif self.h[pos + 1] - self.h[pos - 1] >= self.gap:
-            self.dwell += self._strict(self.h[pos] - self.h[pos - 1]) + self._strict(self.h[pos + 1] - self.h[pos])
-
-    def add_on_time(self, t: int) -> None:
-        import bisect
-
-        pos = bisect.bisect_left(self.h, t)
-        if pos < len(self.h) and self.h[pos] == t:
-            return
-        self.h.insert(pos, t)
-        self.max_ts = self.h[-1]
-        self.inserts += 1
-        if self.inserts % self.sweep_every == 0:
-            newest = self.h[-1]
-            cut = 0
-            while cut < len(self.h) and newest - self.h[cut] > self.retention:
-                cut += 1
-            del self.h[:cut]
-            self.inserts = 0
-
-    def add_batch(self, times: list[int]) -> None:
-        """One arrival batch of a key's sighting times, copies included."""
-        mark = self.max_ts
-        on_time = sorted(x for x in times + [mark] if x >= mark and x > 0)
-        late = sorted(x for x in times if x < mark) if mark != 0 else []
-        self.dwell += sum(b - a if b - a <= self.gap else 0 for a, b in zip(on_time, on_time[1:]))
-        for t in late:
-            self.add_late(t)
-        for t in on_time:
-            self.add_on_time(t)
+# New on-time sightings after which a key's expired history is swept.
+SWEEP_EVERY = 10
+
+
+def late_credit(late: np.ndarray, history: np.ndarray, gap_ms: int) -> int:
+    """What late sightings, ascending and new to the history, add to the total.
+
+    A late sighting's neighbours are the next later time of the history and the
+    nearest earlier time, be it of the history or late itself. It adds the gaps to
+    both that are below the limit, unless they lie closer together than the limit:
+    that time was counted already.
+    """
+    never = np.iinfo(np.int64).min // 2
+    at = np.searchsorted(history, late)
+    before = np.maximum(np.r_[never, history][at], np.r_[never, late][:-1])
+    after = history[at]
+    gaps = np.stack([late - before, after - late])
+    return int(np.where((gaps < gap_ms) & (after - before >= gap_ms), gaps, 0).sum())
+
+
+def compat_batch(state: tuple, times: np.ndarray, gap_ms: int, retention_ms: int) -> tuple:
+    """A key's state (history, inserts, dwell_ms, max_ts) after one arrival batch,
+    under the compatibility semantics."""
+    history, inserts, dwell, mark = state
+    history, times = np.asarray(history, np.int64), np.unique(times)
+    on_time = times[(times >= mark) & (times > 0)]
+    chain = np.diff(np.union1d(on_time, [mark]) if mark > 0 else on_time)
+    dwell += int(chain[chain <= gap_ms].sum())
+    if mark > 0:
+        late = np.setdiff1d(times[times < mark], history)
+        dwell += late_credit(late, history, gap_ms)
+        history = np.union1d(history, late)
+    new = np.setdiff1d(on_time, history)
+    history = np.union1d(history, new)
+    # A sweep drops what is expired at its own newest sighting; the last one decides.
+    swept = (inserts + len(new)) // SWEEP_EVERY * SWEEP_EVERY - inserts
+    if swept > 0:
+        history = history[history >= new[swept - 1] - retention_ms]
+    return history, (inserts + len(new)) % SWEEP_EVERY, dwell, int(max([mark, *new[-1:]]))
 
 
 class CompatDwellProcessor(StatefulProcessor):
@@ -246,16 +222,12 @@ class CompatDwellProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         frame = pd.concat(list(rows), ignore_index=True).sort_values(["batch_id", "ts_ms"])
-        if self.state.exists():
-            history, inserts, dwell, max_ts = self.state.get()
-        else:
-            history, inserts, dwell, max_ts = [], 0, 0, 0
-        obj = CompatHistory(history, inserts, dwell, max_ts, self.gap_ms, self.retention_ms)
+        state = self.state.get() if self.state.exists() else ([], 0, 0, 0)
         out = []
         for batch, part in frame.groupby("batch_id", sort=True):
-            obj.add_batch(part["ts_ms"].astype("int64").tolist())
-            out.append((int(batch), obj.dwell, obj.max_ts, len(obj.h)))
-        self.state.update((obj.h, obj.inserts, obj.dwell, obj.max_ts))
+            state = compat_batch(state, part["ts_ms"].to_numpy(np.int64), self.gap_ms, self.retention_ms)
+            out.append((int(batch), state[2], state[3], len(state[0])))
+        self.state.update((np.asarray(state[0]).tolist(), *state[1:]))
         yield pd.DataFrame(
             {
                 "batch_id": [o[0] for o in out],

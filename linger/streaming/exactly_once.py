@@ -30,6 +30,7 @@ from linger.operators.ingest import parse_sightings, rejects, valid_sightings
 from linger.operators.sessions import distinct_sightings
 from linger.operators.state import ADVANCING_STATE_SCHEMA, advance_state
 from linger.settings import GAP_MS, KEYS, RETENTION_MS
+from linger.sources import offsets
 from linger.sources.store import VersionedStore
 
 OFFSETS_SCHEMA = "partition int, next_offset bigint"
@@ -81,7 +82,7 @@ class ExactlyOnceDwell:
                 store.read("state", ADVANCING_STATE_SCHEMA), new, KEYS, self.gap_ms, self.retention_ms, hold=hold
             )
             ends = parsed.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-            offsets = positions.unionByName(ends).groupBy("partition").agg(
+            moved = positions.unionByName(ends).groupBy("partition").agg(
                 F.max("next_offset").alias("next_offset")
             )
             store.commit(
@@ -90,7 +91,7 @@ class ExactlyOnceDwell:
                     "state": state,
                     "seen": new.select(*KEYS, "ts_ms", "hour").sortWithinPartitions("hour"),
                     "rejects": new_rejects,
-                    "offsets": offsets,
+                    "offsets": moved,
                 },
             )
         finally:
@@ -131,10 +132,9 @@ def positions(store: VersionedStore) -> DataFrame:
     return store.read("offsets", OFFSETS_SCHEMA)
 
 
-def starting_offsets(store: VersionedStore) -> dict[int, int]:
-    """Committed positions as ``{partition: next_offset}``, to start a Kafka
-    stream where the store left off when its checkpoint is lost.
+def starting_offsets(store: VersionedStore, partitions: DataFrame) -> str:
+    """Where a topic reader resumes when the job's checkpoint is lost.
 
-    One entry per topic partition: a short list, read on the driver.
+    ``partitions`` lists all partitions of the topic; one short text comes back.
     """
-    return {r["partition"]: r["next_offset"] for r in positions(store).collect()}
+    return offsets.starting_offsets(partitions, positions(store)).first()["starting_offsets"]

@@ -122,19 +122,18 @@ def start_change_feed(
 class TotalsBoard:
     """``foreachBatch`` sink keeping the keyed totals table and the shop board.
 
-    Each micro-batch writes a new version holding both tables; a micro-batch
-    replayed after a failure finds its version committed and changes nothing.
+    Each micro-batch writes the store's next version, holding both tables. Totals
+    are absolute and only grow, so merging a replayed micro-batch changes nothing,
+    and a new checkpoint, whose micro-batches count from 0 again, goes on safely.
     """
 
     def __init__(self, store: VersionedStore) -> None:
         self.store = store
 
     def __call__(self, updates: DataFrame, epoch_id: int) -> None:
-        if epoch_id in self.store.versions():
-            return
         previous = self.store.read("totals", TOTALS_SCHEMA)
         totals = final_totals(previous.unionByName(updates.select(*KEYS, "dwell_ms", "max_ts", "too_late")))
-        self.store.commit(epoch_id, {"totals": totals, "board": shop_board(totals)})
+        self.store.commit(self.store.next_version(), {"totals": totals, "board": shop_board(totals)})
 
 
 def start_totals_board(
@@ -227,9 +226,7 @@ class TableSnapshot:
         self.name = name
 
     def __call__(self, frame: DataFrame, epoch_id: int) -> None:
-        if epoch_id in self.store.versions():
-            return
-        self.store.commit(epoch_id, {self.name: frame})
+        self.store.commit(self.store.next_version(), {self.name: frame})
 
 
 def stream_state(spark, checkpoint: str) -> DataFrame:
