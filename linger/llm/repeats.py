@@ -170,8 +170,10 @@ def repeated_spans(texts: DataFrame, work: str) -> DataFrame:
     """Byte spans of repeated strings: doc and spans, an array of [start, end]."""
     spark = texts.sparkSession
     cut = texts.mapInArrow(_cut, UNIT_SCHEMA)
-    shared = cut.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    cut.join(shared, "anchor", "left_semi").write.parquet(f"{work}/units")
+    # Written first, so that the join deals out both sides anew and Spark can split
+    # an anchor that very many texts share.
+    cut.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor").write.parquet(f"{work}/anchors")
+    cut.join(spark.read.parquet(f"{work}/anchors"), "anchor", "left_semi").write.parquet(f"{work}/units")
     found = spark.read.parquet(f"{work}/units")
     one = F.min(F.struct("doc", "low", "size", "before")).alias("one")
     found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), one).write.parquet(f"{work}/contents")
