@@ -33,6 +33,11 @@ MESSAGES = [
     ("", "bad_json", None, None),
     (None, "bad_json", None, None),
     ("[1,2]", "bad_json", None, None),
+    ('{"id":"s1","time":"2026/03/05 10:00:07","mac":"aa"} junk', "bad_json", None, None),
+    ('{"id":"s1","mac":"aa"}{"id":"s2","mac":"bb"}', "bad_json", None, None),
+    ('{"id":"s1","mac":"aa"},{"id":"s2","mac":"bb"}', "bad_json", None, None),
+    ("{'id':'s1','time':'2026/03/05 10:00:07','mac':'aa'}", "bad_json", None, None),
+    ('{"id":"s1","time":20260305,"mac":"aa"}', "bad_time", "s1", None),
 ]
 
 
@@ -65,3 +70,8 @@ def test_time_forms_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_only_times_sent_as_strings_are_listed(spark, log):
+    texts = {r["time_text"] for r in ingest.parse_event_time(log).collect()}
+    assert "20260305" not in texts and {"N/A", "2026/02/30 10:00:00"} <= texts
