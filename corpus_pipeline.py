@@ -35,10 +35,13 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row each time the mix takes a document; the last one of a source may be cut short."""
-    sized = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"), F.struct("*").alias("doc"))
-    taken = mixing.mix_sources(sized, work_dir(spark, "mix")).where("taken > 0")
-    cut = F.when(F.col("taken") < F.col("size"), mixing.first_words(F.col("doc.text"), F.col("taken"))).otherwise(F.col("doc.text"))
-    return taken.select(*(cut.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
+    # The mix is planned on numbered rows without their texts, which are joined once.
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    sized = rows.select("row", "doc.doc_id", "doc.source", mixing.count_words(F.col("doc.text")).alias("size"))
+    taken = mixing.mix_sources(sized, work_dir(spark, "mix")).where("taken > 0").select("row", "size", "taken")
+    text = F.col("doc.text")
+    cut = F.when(F.col("taken") < F.col("size"), mixing.first_words(text, F.col("taken"))).otherwise(text)
+    return rows.join(taken, "row").select(*(cut.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
