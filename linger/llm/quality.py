@@ -76,9 +76,12 @@ RULES = BASE_RULES | {
 }
 
 
-def rule_order(docs: DataFrame, text_column: str = "text", id_column: str = "doc_id") -> list[str]:
+def rule_order(docs: DataFrame, text_column: str = "text") -> list[str]:
     """Names of all rules, the one with most rejections per second first."""
-    sample = docs.select(text_column, F.xxhash64(id_column).alias("h")).orderBy("h").limit(SAMPLE_DOCUMENTS).select(text_column)
+    # Each row draws a number; only numbers travel to find the limit of the sample.
+    draw = F.rand(0).alias("draw")
+    limit = docs.select(draw).orderBy("draw").limit(SAMPLE_DOCUMENTS).agg(F.max("draw")).first()[0] or 0.0
+    sample = docs.select(text_column, draw).where(F.col("draw") <= limit).select(text_column)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +109,7 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     n_dup_lines (lines equal to an earlier one), n_repeat_words, base_failed (a base
     rule rejects it) and kept (no rule rejects it). A null text has no words.
     """
-    order = rule_order(docs, text_column, id_column)
+    order = rule_order(docs, text_column)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,9 +129,9 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     return rows.mapInArrow(run, schema)
 
 
-def keep_prose(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def keep_prose(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The documents, all columns kept, that no rule rejects."""
-    order, at = rule_order(docs, text_column, id_column), docs.columns.index(text_column)
+    order, at = rule_order(docs, text_column), docs.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
