@@ -36,7 +36,9 @@ def decode_body(value: Column | str, schema: str = MESSAGE_SCHEMA) -> Column:
     """
     v = F.col(value) if isinstance(value, str) else value
     listed = F.from_json(F.concat(F.lit("["), v, F.lit("]")), f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
-    return F.when(v.rlike(r"\}\s*$") & (F.size(listed) == 1), F.try_element_at(listed, F.lit(1)))
+    # Written so that the decoded list is named once: each mention would decode again.
+    single = F.flatten(F.filter(F.array(listed), lambda objects: F.size(objects) == 1))
+    return F.when(v.rlike(r"\}\s*$"), F.try_element_at(single, F.lit(1)))
 
 
 def parse_sightings(log: DataFrame, on_error: str = "keep") -> DataFrame:
