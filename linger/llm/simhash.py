@@ -91,7 +91,8 @@ def near_duplicates(docs: DataFrame, work: str, shingle_words: int = 3, max_bits
     placed = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "lowest_id", F.coalesce("root", "fingerprint").alias("root")
     )
-    lowest = F.min("lowest_id").over(Window.partitionBy("root"))
-    return rows.join(placed.select("fingerprint", lowest.alias("component_id")), "fingerprint").select(
+    # Minima are taken before the shuffle, so a large group's rows need not meet in one task.
+    lowest = placed.groupBy("root").agg(F.min("lowest_id").alias("component_id"))
+    return rows.join(placed.join(lowest, "root"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id"
     )
