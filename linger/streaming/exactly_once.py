@@ -22,16 +22,17 @@ Rejected rows advance positions too.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linger.operators.ingest import parse_sightings, rejects, valid_sightings
 from linger.operators.sessions import distinct_sightings
 from linger.operators.state import ADVANCING_STATE_SCHEMA, advance_state
-from linger.settings import GAP_MS, KEYS, RETENTION_MS
+from linger.settings import GAP_MS, KEYS, RETENTION_MS, TOPIC
 from linger.sources import offsets
 from linger.sources.store import VersionedStore
+from linger.sources.topic import read_topic_kafka
 
 OFFSETS_SCHEMA = "partition int, next_offset bigint"
 SEEN_SCHEMA = "shop_id string, mac string, ts_ms bigint, hour bigint"
@@ -132,9 +133,29 @@ def positions(store: VersionedStore) -> DataFrame:
     return store.read("offsets", OFFSETS_SCHEMA)
 
 
-def starting_offsets(store: VersionedStore, partitions: DataFrame) -> str:
+def starting_offsets(store: VersionedStore, partitions: DataFrame, topic: str = TOPIC) -> str:
     """Where a topic reader resumes when the job's checkpoint is lost.
 
     ``partitions`` lists all partitions of the topic; one short text comes back.
     """
-    return offsets.starting_offsets(partitions, positions(store)).first()["starting_offsets"]
+    return offsets.starting_offsets(partitions, positions(store), topic).first()["starting_offsets"]
+
+
+def start_live_dwell(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    partitions: int,
+    store_root: str,
+    checkpoint: str,
+    topic: str = TOPIC,
+    trigger: str | None = "5 seconds",
+) -> StreamingQuery:
+    """Start (or resume) the exactly-once dwell job on a Kafka topic of so many partitions.
+
+    With its checkpoint the job goes on where it stopped. Without one it reads on
+    from the positions committed with the totals, or from the topic's start.
+    """
+    numbers = spark.range(partitions).select(F.col("id").cast("int").alias("partition"))
+    resume_at = starting_offsets(VersionedStore(spark, store_root), numbers, topic)
+    log = read_topic_kafka(spark, bootstrap_servers, topic, resume_at)
+    return start_exactly_once(log, store_root, checkpoint, trigger)

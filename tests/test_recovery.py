@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
 
@@ -12,7 +13,7 @@ from linger.settings import work_dir
 from linger.sources.store import VersionedStore
 from linger.sources.tables import read_table
 from linger.sources.topic import read_topic_files
-from linger.streaming import jobs
+from linger.streaming import exactly_once, jobs
 from tests.conftest import data_dir
 from tests.test_cases import _by_shop, _expected, _staged
 
@@ -39,3 +40,20 @@ def test_log_as_a_folder_streams_like_a_file(spark, tmp_path):
     log.repartition(3).write.parquet(str(tmp_path / "probe_log.parquet"))
     one, many = (streams.read_topic(spark, d).orderBy("partition", "offset", "batch_id") for d in (data_dir("sf0.001"), str(tmp_path)))
     assert one.collect() == many.collect() and many.count() == log.count()
+
+
+def test_live_job_resumes_from_its_positions(spark, tmp_path, monkeypatch):
+    """Archived messages stand in for the Kafka topic; each run starts without the last one's checkpoint."""
+    root, asked = work_dir(spark, "live"), []
+    for number, folder in enumerate(_staged(spark, tmp_path, 3)):
+        def read(spark, servers, topic, starting_offsets, folder=folder):
+            asked.append(json.loads(starting_offsets)[topic])
+            return read_topic_files(spark, folder)
+
+        monkeypatch.setattr(exactly_once, "read_topic_kafka", read)
+        jobs.run_to_end(exactly_once.start_live_dwell(spark, "broker", 40, f"{root}/store", f"{root}/checkpoint-{number}", trigger=None))
+        store = VersionedStore(spark, f"{root}/store")
+        ends = {str(r["partition"]): r["next_offset"] for r in exactly_once.positions(store).collect()}
+        asked.append({str(p): ends.get(str(p), -2) for p in range(40)})
+    assert set(asked[0].values()) == {-2} and asked[2] == asked[1] != asked[0] and asked[4] == asked[3]
+    assert _by_shop(exactly_once.totals(store).collect()) == _expected(1)
