@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linger.functions.credit import utc_date, utc_hour
+from linger.functions.credit import credit, utc_date, utc_hour
 from linger.operators.lateness import LATE, TOO_LATE
-from linger.settings import GAP_MS
+from linger.settings import GAP_MS, MS_PER_DAY
 
 _MINUTE = 60_000
 _SALTS = 64
@@ -300,3 +300,89 @@ def batch_stats(parsed: DataFrame, classified: DataFrame) -> DataFrame:
         F.coalesce("too_late", zero).alias("too_late"),
         F.coalesce("keys", zero).alias("keys"),
     )
+
+
+def sensor_directory_check(accepted: DataFrame, shops: DataFrame) -> DataFrame:
+    """The shop directory's sensors against those that send messages.
+
+    One row per (shop, sensor) that is listed or heard. ``status`` is ``ok`` for
+    both, ``silent`` for listed only; a sensor heard for a shop that does not list
+    it is ``wrong_shop`` if some shop does, else ``unlisted``.
+    """
+    pair = ["shop_id", "mmac"]
+    listed = shops.select("shop_id", F.explode("sensors").alias("mmac")).where("mmac IS NOT NULL").distinct()
+    heard = accepted.where("mmac IS NOT NULL").groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("messages"), F.max("log_ts").alias("last_log_ts")
+    )
+    somewhere = listed.select("mmac", F.lit(True).alias("_somewhere")).distinct()
+    status = (
+        F.when(F.col("_listed") & F.col("messages").isNotNull(), "ok")
+        .when(F.col("_listed"), "silent")
+        .when(F.col("_somewhere"), "wrong_shop")
+        .otherwise("unlisted")
+    )
+    return (
+        heard.join(listed.withColumn("_listed", F.lit(True)), pair, "full")
+        .join(somewhere, "mmac", "left")
+        .select(*pair, status.alias("status"), F.coalesce("messages", F.lit(0)).alias("messages"), "last_log_ts")
+    )
+
+
+def visitor_report(visits: DataFrame, shops: DataFrame, fixture_hours: int = 8) -> DataFrame:
+    """Visitors, visits and dwell per day: of each shop, of each city and overall.
+
+    A visit counts on the day it starts. A device whose visits to a shop last
+    ``fixture_hours`` or more on a day is a fixture there, and they are left out.
+    ``level`` is ``shop``, ``city`` or ``all``; a device counts once per row.
+    """
+    # One row per listed shop; a shop listed twice takes its first city.
+    city_of = F.broadcast(shops.groupBy("shop_id").agg(F.min("city").alias("city")))
+    stays = (
+        visits.groupBy(utc_date("start_ts").alias("day"), "shop_id", "mac")
+        .agg(F.count(F.lit(1)).alias("_visits"), F.sum("duration_ms").alias("_ms"))
+        .where(F.col("_ms") < fixture_hours * 3_600_000)
+        .join(city_of, "shop_id", "left")
+    )
+    day, city, shop = F.col("day"), F.col("city"), F.col("shop_id")
+    # The grouping id has a bit for each column that a level leaves out.
+    level = F.element_at(F.create_map(*map(F.lit, (0, "shop", 1, "city", 3, "all"))), F.grouping_id().cast("int"))
+    return (
+        stays.groupingSets([[day, city, shop], [day, city], [day]], day, city, shop)
+        .agg(
+            level.alias("level"),
+            F.countDistinct("mac").alias("visitors"),
+            F.sum("_visits").alias("visits"),
+            F.sum("_ms").alias("dwell_ms"),
+        )
+        .select("level", "day", "city", "shop_id", "visitors", "visits", "dwell_ms")
+    )
+
+
+def day_close_growth(valid: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+    """How much each shop's dwell of a day grew through messages logged after the day.
+
+    Gaps across midnight do not count. Times are whole seconds, so a device has at
+    most 86,400 sightings a day in a shop, which bounds every window here.
+    """
+    day = utc_date("ts_ms")
+    in_time = F.col("_logged") < F.timestamp_millis((F.unix_date("day").cast("long") + 1) * MS_PER_DAY)
+    before = Window.partitionBy("shop_id", "mac", "day").orderBy("ts_ms").rowsBetween(Window.unboundedPreceding, -1)
+    last_in_time = F.last(F.when(F.col("_in_time"), F.col("ts_ms")), ignorenulls=True).over(before)
+    return (
+        valid.groupBy("shop_id", "mac", "ts_ms")
+        .agg(F.min("log_ts").alias("_logged"))
+        .withColumn("day", day)
+        .withColumn("_in_time", F.coalesce(in_time, F.lit(False)))
+        .select(
+            "shop_id", "day", "_in_time",
+            credit(F.col("ts_ms") - F.last("ts_ms").over(before), gap_ms).alias("_final"),
+            F.when(F.col("_in_time"), credit(F.col("ts_ms") - last_in_time, gap_ms)).otherwise(0).alias("_closing"),
+        )
+        .groupBy("shop_id", "day")
+        .agg(
+            F.sum("_closing").alias("closing_ms"),
+            F.sum("_final").alias("final_ms"),
+            (F.sum("_final") - F.sum("_closing")).alias("added_ms"),
+            F.count_if(~F.col("_in_time")).alias("after_close"),
+        )
+    )

@@ -138,12 +138,17 @@ def dwell_for_day(
     return sessions.dwell_between(_valid(spark, data_dir), from_ms, from_ms + MS_PER_DAY)
 
 
-def dwell_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dwell per shop and device after merging spellings of one device address."""
+def _distinct_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sightings after merging spellings of one device address."""
     valid = _valid(spark, data_dir).select(
         trimmed("shop_id").alias("shop_id"), norm_mac("mac").alias("mac"), "ts_ms", "batch_id"
     )
-    return sessions.dwell_time(sessions.distinct_sightings(valid))
+    return sessions.distinct_sightings(valid)
+
+
+def dwell_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dwell per shop and device after merging spellings of one device address."""
+    return sessions.dwell_time(_distinct_normalized(spark, data_dir))
 
 
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,6 +453,23 @@ def shop_co_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.shop_co_visits(_distinct(spark, data_dir))
 
 
+def visitor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily visitors, visits and dwell per shop, per city and overall, without fixtures."""
+    merged = sessions.visits(_distinct_normalized(spark, data_dir))
+    return reports.visitor_report(merged, read_table(spark, data_dir, "shops"))
+
+
+def sensor_directory_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors that are silent, unlisted or reporting for another shop than listed."""
+    accepted = _parsed(spark, data_dir).where("reject_reason IS NULL")
+    return reports.sensor_directory_check(accepted, read_table(spark, data_dir, "shops"))
+
+
+def day_close_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each shop's dwell for a day still grew after the day had ended."""
+    return reports.day_close_growth(_valid(spark, data_dir))
+
+
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate delivery delay quantiles per partition."""
     return approx.arrival_delay_profile(ingest.arrival_delays(_valid(spark, data_dir)))
