@@ -12,14 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linger.plans import queries
-from linger.settings import KEYS, work_dir
+from linger.operators.state import ADVANCING_STATE_SCHEMA
+from linger.settings import KEYS, RETENTION_MS, work_dir
+from linger.sources.offsets import load_offsets
 from linger.sources.store import VersionedStore
-from linger.sources.tables import read_table, table_path
+from linger.sources.tables import read_log, read_table, table_path
 from linger.sources.topic import read_topic_files
-from linger.streaming import jobs
+from linger.streaming import exactly_once, jobs
+from linger.streaming.closing import ClosingSink, Footfall, Visits, all_results
 from linger.streaming.dwell_state import COMPAT_SCHEMA, UPDATE_SCHEMA
 from linger.streaming.exactly_once import start_exactly_once
 from linger.streaming.kv_sinks import KV_SCHEMA, PositionCommitter, TotalsPublisher, seed
+from linger.streaming.visit_state import VISIT_SCHEMA
 from linger.streaming.exactly_once import totals as exactly_once_totals
 
 
@@ -101,6 +105,66 @@ def exactly_once_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     return exactly_once_totals(store)
 
 
+def live_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-key totals of the exactly-once job started from the stored state and positions."""
+    root = work_dir(spark, "live-dwell")
+    store = VersionedStore(spark, f"{root}/store")
+    positions = load_offsets(read_table(spark, data_dir, "probe_offsets"))
+    exactly_once.start_from(store, read_table(spark, data_dir, "dwell_state"), positions)
+    jobs.run_to_end(start_exactly_once(_log_stream(spark, data_dir), f"{root}/store", f"{root}/checkpoint", trigger=None))
+    return store.read("state", ADVANCING_STATE_SCHEMA).select(*KEYS, "dwell_ms", "max_ts", "too_late")
+
+
+def rebuild_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-key state rebuilt from the archived log up to the stored positions, and
+    published so that the exactly-once job can go on from there."""
+    store = VersionedStore(spark, f"{work_dir(spark, 'rebuilt')}/store")
+    exactly_once.rebuild(store, read_log(spark, data_dir), load_offsets(read_table(spark, data_dir, "probe_offsets")))
+    # The job keeps one gap more of history than the retention.
+    recent = F.filter("history", lambda t: t >= F.col("max_ts") - RETENTION_MS)
+    return store.read("state", ADVANCING_STATE_SCHEMA).withColumn("history", recent)
+
+
+def _closing(spark: SparkSession, data_dir: str, rule: Footfall | Visits) -> DataFrame:
+    root = work_dir(spark, "closing")
+    store = VersionedStore(spark, f"{root}/store")
+    query = (
+        _log_stream(spark, data_dir)
+        .writeStream.foreachBatch(ClosingSink(store, rule))
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    jobs.run_to_end(query)
+    return all_results(store, rule)
+
+
+def active_devices_5min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct devices per shop in five-minute windows under a ten-minute watermark."""
+    return _closing(spark, data_dir, Footfall())
+
+
+def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits under a four-hour watermark, those still open at the log's end included."""
+    return _closing(spark, data_dir, Visits())
+
+
+def stream_visits_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits under one watermark per key; ``closed`` tells those it has passed."""
+    root = work_dir(spark, "key-visits")
+    query = (
+        jobs.key_visit_stream(_log_stream(spark, data_dir))
+        .writeStream.format("parquet")
+        .option("path", f"{root}/visits")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    jobs.run_to_end(query)
+    closed = spark.read.schema(VISIT_SCHEMA).parquet(f"{root}/visits").withColumn("closed", F.lit(True))
+    return closed.unionByName(jobs.open_visits(spark, f"{root}/checkpoint").withColumn("closed", F.lit(False)))
+
+
 def stream_dwell_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-key totals under the compatibility semantics, from the compat stream."""
     root = work_dir(spark, "dwell-compat")

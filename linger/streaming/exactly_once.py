@@ -118,6 +118,28 @@ def start_exactly_once(
     return writer.start()
 
 
+def start_from(store: VersionedStore, state: DataFrame, stored_positions: DataFrame) -> None:
+    """Publish stored per-key state and positions as what the job goes on from."""
+    store.commit(
+        store.next_version(),
+        {
+            "state": state.select(*KEYS, "history", "dwell_ms", "max_ts", F.lit(0).cast("long").alias("too_late")),
+            "offsets": stored_positions.select("partition", "next_offset"),
+        },
+    )
+
+
+def rebuild(store: VersionedStore, log: DataFrame, stored_positions: DataFrame) -> None:
+    """Publish the state as the archived ``log`` gives it up to the stored positions.
+
+    For a job that lost its store: it then goes on from those positions. A partition
+    without a position counts as not read.
+    """
+    ends = F.broadcast(stored_positions.select("partition", "next_offset"))
+    consumed = log.join(ends, "partition").where("offset < next_offset").select(log.columns)
+    ExactlyOnceDwell(store)(consumed, 0)
+
+
 def totals(store: VersionedStore) -> DataFrame:
     """The committed per-key totals: ``(shop_id, mac, dwell_ms, too_late)``."""
     return store.read("state", ADVANCING_STATE_SCHEMA).select(*KEYS, "dwell_ms", "too_late")

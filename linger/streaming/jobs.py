@@ -17,7 +17,7 @@ from linger.operators.ingest import parse_sightings, rejects, valid_sightings
 from linger.settings import GAP_MS, KEYS, RETENTION_MS
 from linger.sources.store import VersionedStore
 from linger.streaming.dwell_state import COMPAT_SCHEMA, UPDATE_SCHEMA, CompatDwellProcessor, DwellProcessor
-from linger.streaming.visit_state import VISIT_SCHEMA, VisitProcessor
+from linger.streaming.visit_state import VISIT_SCHEMA, KeyVisitProcessor, VisitProcessor
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 TOTALS_SCHEMA = "shop_id string, mac string, dwell_ms bigint, max_ts bigint, too_late bigint"
@@ -259,3 +259,23 @@ def visit_stream(log: DataFrame, delay: str = "4 hours", gap_ms: int = GAP_MS) -
         .groupBy(*KEYS)
         .transformWithStateInPandas(VisitProcessor(gap_ms), VISIT_SCHEMA, "Append", "EventTime")
     )
+
+
+def key_visit_stream(log: DataFrame, gap_ms: int = GAP_MS, retention_ms: int = RETENTION_MS) -> DataFrame:
+    """Visits under one watermark per key, each appended once when its key's own
+    newest sighting shows it can no longer grow (columns of ``VISIT_SCHEMA``)."""
+    log.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    return (
+        sighting_stream(log)
+        .groupBy(*KEYS)
+        .transformWithStateInPandas(KeyVisitProcessor(gap_ms, retention_ms), VISIT_SCHEMA, "Append", "None")
+    )
+
+
+def open_visits(spark, checkpoint: str) -> DataFrame:
+    """Visits that a visit stream still keeps open (columns of ``VISIT_SCHEMA``)."""
+    state = spark.read.format("statestore").option("stateVarName", "open").load(checkpoint)
+    visit = F.arrays_zip("value.starts", "value.ends", "value.counts")
+    return state.select("key.shop_id", "key.mac", F.inline(visit).alias("start_ts", "end_ts", "sightings")).select(
+        *KEYS, "start_ts", "end_ts", (F.col("end_ts") - F.col("start_ts")).alias("duration_ms"), "sightings"
+    )

@@ -7,6 +7,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from linger.plans import streams
 from linger.settings import work_dir
@@ -15,7 +16,7 @@ from linger.sources.tables import read_table
 from linger.sources.topic import read_topic_files
 from linger.streaming import exactly_once, jobs
 from tests.conftest import data_dir
-from tests.test_cases import _by_shop, _expected, _staged
+from tests.test_cases import _by_shop, _expected, _log, _staged
 
 
 @pytest.mark.parametrize("crash", ["commit lost", "checkpoint lost"])
@@ -57,3 +58,14 @@ def test_live_job_resumes_from_its_positions(spark, tmp_path, monkeypatch):
         asked.append({str(p): ends.get(str(p), -2) for p in range(40)})
     assert set(asked[0].values()) == {-2} and asked[2] == asked[1] != asked[0] and asked[4] == asked[3]
     assert _by_shop(exactly_once.totals(store).collect()) == _expected(1)
+
+
+def test_job_goes_on_from_a_rebuilt_state(spark, tmp_path):
+    log, root = _log(spark), work_dir(spark, "rebuilt")
+    store = VersionedStore(spark, f"{root}/store")
+    ends = log.where("batch_id = 0").groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
+    exactly_once.rebuild(store, log, ends)
+    assert exactly_once.positions(store).orderBy("partition").collect() == ends.orderBy("partition").collect()
+    for folder in _staged(spark, tmp_path, 1):
+        jobs.run_to_end(exactly_once.start_exactly_once(read_topic_files(spark, folder), f"{root}/store", f"{root}/checkpoint", trigger=None))
+    assert _by_shop(exactly_once.totals(store).collect()) == _expected(1)

@@ -6,13 +6,16 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from linger.operators import ingest, watermarks
+from linger.operators import ingest, lateness, sessions, watermarks
 from linger.settings import work_dir
+from linger.sources.store import VersionedStore
 from linger.sources.tables import LOG_SCHEMA
 from linger.sources.topic import read_topic_files
 from linger.streaming import jobs
+from linger.streaming.closing import ClosingSink, Footfall, Visits, all_results, closed_results
 from tests.cases import BASE, message
 from tests.test_cases import ARROW_SCHEMA
 
@@ -102,3 +105,33 @@ def test_visit_stream_matches_derivation(spark, tmp_path):
     closed = [r for r in _rows_of(want, cols) if r[3] + 300_000 < final]
     # Visits the final watermark has not passed are still open and not emitted.
     assert _rows_of(got, cols) == closed and len(closed) >= 8
+
+
+@pytest.mark.parametrize("rule, derive", [(Footfall(), watermarks.active_devices), (Visits(), watermarks.watermarked_visits)])
+def test_results_close_once_whatever_the_grouping(spark, tmp_path, rule, derive):
+    log = _files(spark, str(tmp_path / "log"))
+    root = work_dir(spark, "closing")
+    store = VersionedStore(spark, f"{root}/store")
+    want = derive(ingest.valid_sightings(ingest.parse_sightings(log)))
+    # The second run lost the checkpoint and reads everything again, in one micro-batch.
+    for checkpoint, files in (("first", 1), ("second", None)):
+        stream = read_topic_files(spark, str(tmp_path / "log"), max_files_per_trigger=files)
+        jobs.run_to_end(
+            stream.writeStream.foreachBatch(ClosingSink(store, rule))
+            .option("checkpointLocation", f"{root}/{checkpoint}").trigger(availableNow=True).start()
+        )
+        assert _rows_of(all_results(store, rule), want.columns) == _rows_of(want, want.columns)
+        # Only the newest sighting's window or visit can still change.
+        assert closed_results(store, rule).count() == want.count() - 1
+
+
+def test_one_watermark_per_key(spark, tmp_path):
+    log = _files(spark, str(tmp_path / "log"))
+    root = work_dir(spark, "key-visits")
+    stream = read_topic_files(spark, str(tmp_path / "log"), max_files_per_trigger=1)
+    closed = _run(spark, jobs.key_visit_stream(stream), "append", root)
+    arrivals = lateness.classify_arrivals(sessions.distinct_sightings(ingest.valid_sightings(ingest.parse_sightings(log))))
+    want = sessions.visits(arrivals.where("arrival <> 'too_late'"))
+    assert _rows_of(closed.unionByName(jobs.open_visits(spark, f"{root}/ck")), want.columns) == _rows_of(want, want.columns)
+    # Only the first device went on for over four hours in the first shop.
+    assert {(r["shop_id"], r["mac"]) for r in closed.collect()} == {("s1", "aa:00:00:00:00:01")}
