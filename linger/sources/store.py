@@ -4,7 +4,9 @@ A version's tables are written under ``v<version>/<name>``; the version becomes
 visible only when its marker ``_commits/<version>`` appears, created by an
 atomic rename. Readers take the highest committed version, so a writer that
 dies midway leaves the previous version in force, and writing a version again
-after a failure simply overwrites the uncommitted files. Several tables written
+after a failure simply overwrites the uncommitted files. A store removes tables that
+it wrote itself once ``keep`` newer versions replace them; logs, whose versions add up
+to one table, stay. Several tables written
 in one version (totals and consumer positions, say) are committed together.
 
 File operations go through the Hadoop FileSystem of the path, so the folder can
@@ -13,13 +15,18 @@ live on any storage Spark can write to that renames atomically.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 class VersionedStore:
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, keep: int = 100) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        # At a commit every five seconds a reader has over eight minutes to finish.
+        self.keep = keep
+        self._written: list[list[str]] = []
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -47,9 +54,9 @@ class VersionedStore:
         return f"{self.root}/v{version:012d}/{name}"
 
     def read(self, name: str, schema: str, version: int | None = None) -> DataFrame:
-        """Table ``name`` as of ``version`` (default: latest); empty if none committed."""
+        """Table ``name`` as of ``version``, or of the latest one, then empty if it has none."""
         v = self.latest() if version is None else version
-        if v is None or not self._fs.exists(self._Path(self.table_path(v, name))):
+        if v is None or (version is None and not self._fs.exists(self._Path(self.table_path(v, name)))):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.table_path(v, name))
 
@@ -64,8 +71,9 @@ class VersionedStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def commit(self, version: int, tables: dict[str, DataFrame]) -> None:
-        """Write ``tables`` as ``version`` and publish them together."""
+    def commit(self, version: int, tables: dict[str, DataFrame], logs: Collection[str] = ()) -> None:
+        """Write ``tables`` as ``version`` and publish them together; ``logs`` names those
+        that add to earlier versions instead of replacing them."""
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(self.table_path(version, name))
         commits = self._Path(self._commits())
@@ -74,3 +82,7 @@ class VersionedStore:
         self._fs.create(tmp, True).close()
         if not self._fs.rename(tmp, self._Path(f"{self._commits()}/{version}")):
             raise RuntimeError(f"could not publish version {version} of {self.root}")
+        self._written.append([self.table_path(version, name) for name in tables if name not in logs])
+        if len(self._written) > self.keep:
+            for path in self._written.pop(0):
+                self._fs.delete(self._Path(path), True)

@@ -94,6 +94,7 @@ class ExactlyOnceDwell:
                     "rejects": new_rejects,
                     "offsets": moved,
                 },
+                logs=("seen", "rejects"),
             )
         finally:
             for frame in cached:

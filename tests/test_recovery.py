@@ -69,3 +69,11 @@ def test_job_goes_on_from_a_rebuilt_state(spark, tmp_path):
     for folder in _staged(spark, tmp_path, 1):
         jobs.run_to_end(exactly_once.start_exactly_once(read_topic_files(spark, folder), f"{root}/store", f"{root}/checkpoint", trigger=None))
     assert _by_shop(exactly_once.totals(store).collect()) == _expected(1)
+
+
+def test_store_removes_replaced_tables_and_keeps_logs(spark):
+    store = VersionedStore(spark, work_dir(spark, "store"), keep=2)
+    for n in range(1, 5):
+        store.commit(n, {"state": spark.range(n), "log": spark.range(1)}, logs=("log",))
+    assert [os.path.exists(store.table_path(n, "state")) for n in range(1, 5)] == [False, False, True, True]
+    assert store.read("state", "id long").count() == 4 and store.read_all("log", "id long").count() == 4
