@@ -20,6 +20,9 @@ from linger.llm.framing import scan_records, split_bases, write_records
 
 VERSION = "WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
+# Files are cut here to find record starts. No end of it is also its beginning, so two
+# places can't share bytes: a payload that ends in a version line hides no start.
+CUT = "\nWARC/1.1\r"
 # A payload at least this long is stored once; other pages with it refer to it.
 MIN_SHARED_BYTES = 1000
 # Byte range used as the equality key when record pieces are put together.
@@ -77,13 +80,13 @@ def _page(value: str | None) -> int | None:
 
 
 def _candidate(piece: bytes, position: int, first: bool) -> dict | None:
-    """A candidate record from the bytes behind a record start; None if its headers are no record's."""
-    if first:
-        if not piece.startswith(VERSION.encode()):
-            return None
-        piece = piece[len(VERSION):]
-    start = position if first else position - len(VERSION)
-    head, end, block = piece.partition(b"\r\n\r\n")
+    """A candidate record from the bytes behind a cut; None if they are not a version line's end and a record's headers."""
+    opening = VERSION if first else VERSION[len(CUT) - 1:]
+    if not piece.startswith(opening.encode()):
+        return None
+    start = position + len(opening) - len(VERSION)
+    # The next cut took a newline, which may be the one that ends the headers.
+    head, end, block = (piece[len(opening):] + b"\n").partition(b"\r\n\r\n")
     headers = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n") if ": " in line)
     size = headers.get("Content-Length", "")
     if not end or not (size.isascii() and size.isdigit()) or len(size) > 18:
@@ -92,7 +95,7 @@ def _candidate(piece: bytes, position: int, first: bool) -> dict | None:
     stated = http.decode("utf-8", "replace").rpartition("Content-Length: ")[2]
     payload_start = len(http) + 4
     revisit = headers.get("WARC-Type") == "revisit"
-    whole = len(block) - int(size) in (0, 4)
+    whole = len(block) > int(size)
     digest = headers.get("WARC-Payload-Digest", "").removeprefix("sha1:")
     return {
         "position": start, "next": start + len(VERSION) + len(head) + 4 + int(size) + 4, "whole": whole or revisit,
@@ -154,8 +157,7 @@ def read_archive(spark: SparkSession, path: str, work: str) -> DataFrame:
     intact (whether the digest is the one the headers state). An archive without
     records gives no rows; bytes behind a break in the chain are not returned.
     """
-    separator = RECORD_END + VERSION
-    scan_records(spark, path, separator, _candidate, FIELDS).write.parquet(f"{work}/candidates")
+    scan_records(spark, path, CUT, _candidate, FIELDS).write.parquet(f"{work}/candidates")
     scan = spark.read.parquet(f"{work}/candidates")
     found = scan.where("position IS NOT NULL").join(split_bases(scan), ["file", "split"]).withColumns(
         {"start": F.col("base") + F.col("position"), "after": F.col("base") + F.col("next")}
@@ -165,7 +167,7 @@ def read_archive(spark: SparkSession, path: str, work: str) -> DataFrame:
     records = spark.read.parquet(f"{work}/records")
     broken = records.where("NOT whole")
     if not broken.isEmpty():
-        digests = _digest_in_pieces(spark, path, separator, broken, split_bases(scan))
+        digests = _digest_in_pieces(spark, path, broken, split_bases(scan))
         records = records.join(digests, ["file", "start"], "left").withColumn(
             "payload_digest", F.coalesce("payload_digest", "joined_digest")
         )
@@ -175,7 +177,7 @@ def read_archive(spark: SparkSession, path: str, work: str) -> DataFrame:
     )
 
 
-def _digest_in_pieces(spark: SparkSession, path: str, separator: str, records: DataFrame, bases: DataFrame) -> DataFrame:
+def _digest_in_pieces(spark: SparkSession, path: str, records: DataFrame, bases: DataFrame) -> DataFrame:
     """Digests of payloads that hold a record start and were therefore cut into pieces."""
     def keep(piece: bytes, position: int, first: bool) -> dict:
         return {"position": position, "piece": piece}
@@ -184,14 +186,14 @@ def _digest_in_pieces(spark: SparkSession, path: str, separator: str, records: D
         return F.explode(F.sequence(F.floor(start / BIN_BYTES), F.floor(end / BIN_BYTES)))
 
     wanted = records.select("file", "start", "after", "head_bytes", bins(F.col("start"), F.col("after")).alias("bin"))
-    pieces = scan_records(spark, path, separator, keep, "position long, piece binary").where("position IS NOT NULL")
+    pieces = scan_records(spark, path, CUT, keep, "position long, piece binary").where("position IS NOT NULL")
     placed = pieces.join(bases, ["file", "split"]).select("file", (F.col("base") + F.col("position")).alias("at"), "piece")
-    # A record's first piece begins behind its version line, at the file's start with it.
+    # A record's first piece begins with its version line's last newline, at the file's start with the whole line.
     inside = (F.col("at") >= F.col("start")) & (F.col("at") < F.col("after"))
     parts = placed.withColumn("bin", F.floor(F.col("at") / BIN_BYTES)).join(wanted, ["file", "bin"]).where(inside)
-    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "piece"))), lambda p: p["piece"].cast("string")), separator)
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "piece"))), lambda p: p["piece"].cast("string")), CUT)
     joined = parts.groupBy("file", "start", "after", "head_bytes").agg(text.cast("binary").alias("bytes"))
-    skipped = F.when(F.col("start") == 0, F.col("head_bytes")).otherwise(F.col("head_bytes") - len(VERSION))
+    skipped = F.when(F.col("start") == 0, F.col("head_bytes")).otherwise(F.col("head_bytes") - len(CUT) + 1)
     size = F.col("after") - F.col("start") - F.col("head_bytes") - len(RECORD_END)
     payload = F.substring("bytes", (skipped + 1).cast("int"), size.cast("int"))
     return joined.select("file", "start", F.sha1(payload).alias("joined_digest"))

@@ -42,6 +42,23 @@ def test_archives_keep_pages_that_hold_record_starts(spark):
             assert (r["record_type"], r["refers_to"]) == (("revisit", first) if revisit else ("response", None))
 
 
+def test_archives_keep_records_behind_a_page_that_ends_in_a_version_line(spark):
+    # Pages made up to look like the start of the record that follows them.
+    pages = ["WARC/1.1", "x\r\n\r\nWARC/1.1", "WARC/1.1\r\n", "WARC/1.1\r\n\r\nWARC/1.1", "\nWARC/1.1\r", "x\r\n", "y" * 3000 + "\r\n\r\nWARC/1.1"] * 3
+    rows = [(i, "http://a.example/WARC/1.1", t) for i, t in enumerate(pages)]
+    for split in ("3000", "100000"):
+        work = work_dir(spark, "t")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), f"{work}/a", work)
+            got = {r["page_id"]: r for r in warc.read_archive(spark, f"{work}/a", work).collect()}
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert sorted(got) == list(range(len(pages)))
+        for i, page in enumerate(pages):
+            assert (got[i]["payload_bytes"], got[i]["payload_digest"], got[i]["intact"]) == (len(page), hashlib.sha1(page.encode()).hexdigest(), True)
+
+
 def test_layouts_become_the_same_turns(spark):
     turns = [("user", "hi"), ("assistant", "yo")]
     tables = [
