@@ -53,11 +53,11 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_index(docs: DataFrame) -> DataFrame:
-    """Token records of ``docs`` in a new folder, as their offset index."""
+def token_index(docs: DataFrame, order_column: str | None = None) -> DataFrame:
+    """Token records of ``docs`` in a new folder, by id or by ``order_column``, as their offset index."""
     spark = docs.sparkSession
     work = work_dir(spark, "tokens")
-    token_records.write_token_records(docs, f"{work}/records", tokenizer_json(), END_ID)
+    token_records.write_token_records(docs, f"{work}/records", tokenizer_json(), END_ID, order_column=order_column)
     return token_records.index_token_records(spark, f"{work}/records", f"{work}/index")
 
 
@@ -81,10 +81,11 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document the mix of all sources takes."""
+    """How many words of every document the mix of all sources takes, and in which slots, joined by commas."""
     sizes = read(spark, data_dir, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
     return mixing.mix_sources(sizes, work_dir(spark, "mix")).groupBy("doc_id").agg(
-        *(F.first(c).alias(c) for c in ("size", "source_size", "target")), F.sum("taken").alias("taken")
+        *(F.first(c).alias(c) for c in ("size", "source_size", "target")), F.sum("taken").alias("taken"),
+        F.array_join(F.array_sort(F.collect_list("slot")), ",").alias("slot"),
     )
 
 

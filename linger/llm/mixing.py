@@ -25,7 +25,7 @@ SLOTS_PER_PART = 65536
 BINS = 1024
 GOLDEN = 0.6180339887498949
 # Columns that the mix adds; columns of the same names are replaced.
-NEW_COLUMNS = ("source_size", "target", "copy", "taken", "slot")
+NEW_COLUMNS = ("source_size", "target", "copy", "taken", "slot", "place")
 WORD, SPACE = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]"
 
 
@@ -84,9 +84,10 @@ def mix_sources(docs: DataFrame, work: str, seed: int = 0) -> DataFrame:
 
     ``docs`` has doc_id, source and size (in words). New columns: source_size,
     target, copy, taken (words taken this time, less than the size only for the one
-    document at which a source meets its target) and slot (the place in the mix of
-    the block in which the document starts). A document that is not taken has one
-    row with null copy and slot and taken 0. Repeated rows are separate documents.
+    document at which a source meets its target), slot (the place in the mix of the
+    block in which the document starts) and place (the word of the mix at which it
+    starts; the mix is read in this order). A document that is not taken has one row
+    with null copy, slot and place and taken 0. Repeated rows are separate documents.
     The same input and seed give the same mix.
     """
     spark = docs.sparkSession
@@ -116,7 +117,9 @@ def mix_sources(docs: DataFrame, work: str, seed: int = 0) -> DataFrame:
     joined = taken.join(slots, (F.col("number") == F.col("slot_source")) & (block == F.col("block")), "left")
     # The even spread can leave a source a slot or two short; such blocks end the mix.
     slot = F.coalesce("slot", F.floor(last / BLOCK_WORDS) + 1 + block)
+    place = slot * BLOCK_WORDS + F.col("take.at") % BLOCK_WORDS
     return joined.select(
         *(F.col("row")[c].alias(c) for c in docs.columns if c not in NEW_COLUMNS), "source_size", "target", "take.copy",
         F.coalesce("take.taken", F.lit(0)).cast("long").alias("taken"), F.when(F.col("take").isNotNull(), slot).alias("slot"),
+        F.when(F.col("take").isNotNull(), place).alias("place"),
     )

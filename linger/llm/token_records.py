@@ -48,13 +48,16 @@ def unframe(data: bytes) -> bytes:
     return body
 
 
-def write_token_records(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
+def write_token_records(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, id_column: str = "doc_id", text_column: str = "text", order_column: str | None = None) -> None:
     """Encode every whole text, append ``end_id`` and write the records in order of id.
 
+    With ``order_column`` they are written in its order, and by id where it is equal.
     A null or empty text becomes a sequence of the end id alone. Rows that share an
-    id each get a record, next to each other; null ids come first.
+    id each get a record, in order of id next to each other; nulls come first.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).sort("id")
+    order = F.col(order_column) if order_column else F.lit(None)
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), order.alias("order"))
+    texts = texts.sort(*["order"] * bool(order_column), "id").drop("order")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_json)
