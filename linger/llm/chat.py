@@ -2,7 +2,8 @@
 
 Instruction data comes as prompt and completion, as instruction with input, as lists
 of messages, or as one row per turn. The nested field paths of a record, hashed, are
-its fingerprint; it selects a declared mapping to turns of a role and a text. Turns
+its fingerprint; it selects the declared mapping to turns of a role and a text that
+uses most of these fields, and the others are ignored. Turns
 are then written with marks, and texts that hold the marks themselves are escaped so
 that they can be read back exactly. Only Spark's own functions run.
 """
@@ -58,7 +59,6 @@ LAYOUTS = (
         *([_turn("assistant", F.col("output"))] if "output" in has else []))),
     Layout(("role", "text"), (), lambda has: F.array(_turn(F.col("role"), F.col("text")))),
 )
-KNOWN_PATHS = {path for layout in LAYOUTS for path in layout.needed + layout.optional}
 
 
 def field_paths(kind: DataType, path: str = "") -> list[str]:
@@ -70,37 +70,50 @@ def field_paths(kind: DataType, path: str = "") -> list[str]:
     return [path]
 
 
+def _column(path: str) -> str:
+    return path.split("[")[0]
+
+
 def fingerprint(paths) -> str:
     """Hash of a set of field paths, whatever their order."""
     return hashlib.md5("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-def _mappings() -> dict[str, tuple[Layout, tuple[str, ...]]]:
-    """Each fingerprint that a layout can have, with the optional fields present."""
-    return {
-        fingerprint(layout.needed + some): (layout, some)
-        for layout in LAYOUTS for n in range(len(layout.optional) + 1) for some in combinations(layout.optional, n)
-    }
+def _fitting(paths) -> list[tuple[Layout, tuple[str, ...]]]:
+    """The layouts whose needed fields are all present, each with its optional fields that are."""
+    return [(layout, tuple(p for p in layout.optional if p in paths)) for layout in LAYOUTS if set(layout.needed) <= set(paths)]
+
+
+def _mappings(paths: list[str]) -> list[tuple[Layout, tuple[str, ...], list[str]]]:
+    """Layouts and their optional fields, with the fingerprints of all records of these fields that they are chosen for."""
+    columns, chosen = sorted({_column(p) for p in paths}), {}
+    for some in chain.from_iterable(combinations(columns, n) for n in range(len(columns) + 1)):
+        present = [p for p in paths if _column(p) in some]
+        if fitting := _fitting(present):
+            layout, optional = max(fitting, key=lambda m: len(m[0].needed + m[1]))
+            chosen.setdefault((LAYOUTS.index(layout), optional), []).append(fingerprint(present))
+    return [(LAYOUTS[number], optional, prints) for (number, optional), prints in chosen.items()]
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
     """``records`` with an array column ``turns`` of (role, text); all columns are kept.
 
-    Fields that no layout uses are ignored. If the table's fields are those of one
-    layout, it holds for all rows and null texts are empty. A table that mixes
-    layouts, as read from mixed JSON lines, has the fields of several; there each
-    row is fingerprinted by its fields that are not null, and a row that fits no
-    layout has null turns.
+    A layout fits if all fields that it needs are present; all other fields are
+    ignored. If one layout fits the table, it holds for all rows and null texts are
+    empty. A table that mixes layouts, as read from mixed JSON lines, fits several;
+    there each row is fingerprinted by its fields that are not null. Of the layouts
+    that fit a row, the one with most fields present is taken, and of equals the first
+    in ``LAYOUTS``. A row that fits no layout has null turns.
     """
-    mappings, paths = _mappings(), [p for p in field_paths(records.schema) if p in KNOWN_PATHS]
-    if fingerprint(paths) in mappings:
-        layout, some = mappings[fingerprint(paths)]
+    fitting = _fitting(field_paths(records.schema))
+    if len(fitting) == 1:
+        layout, some = fitting[0]
         return records.withColumn("turns", layout.turns(some))
-    present = F.array_compact(F.array(*(F.when(F.col(p.split("[")[0]).isNotNull(), F.lit(p)) for p in sorted(paths))))
+    paths = sorted({p for layout, some in fitting for p in layout.needed + some})
+    present = F.array_compact(F.array(*(F.when(F.col(_column(p)).isNotNull(), F.lit(p)) for p in paths)))
     print_, turns = F.md5(F.array_join(present, "\n").cast("binary")), F.lit(None)
-    for key, (layout, some) in mappings.items():
-        if set(layout.needed + some) <= set(paths):
-            turns = F.when(print_ == key, layout.turns(some)).otherwise(turns)
+    for layout, some, prints in _mappings(paths):
+        turns = F.when(print_.isin(prints), layout.turns(some)).otherwise(turns)
     return records.withColumn("turns", turns)
 
 

@@ -73,6 +73,19 @@ def test_layouts_become_the_same_turns(spark):
     assert [r["turns"] and [t["text"] for t in r["turns"]] for r in chat.canonical_turns(mixed).collect()] == [["hi"], ["do\n\non", "ok"], None]
 
 
+def test_fields_of_other_layouts_are_ignored(spark):
+    tables = [
+        ([("do", "on", "ok", "all of it")], "instruction string, input string, output string, text string", ["do\n\non", "ok"]),
+        ([("hi", "yo", "all of it")], "prompt string, completion string, text string", ["hi", "yo"]),
+        ([("do", "on", "ok", "all of it")], "instruction string, input string, output string, prompt string", ["do\n\non", "ok"]),
+        ([("hi", [("user", "hi"), ("assistant", "yo")])], "prompt string, messages array<struct<role:string,content:string>>", ["hi", "yo"]),
+        ([("do", "ok", "hi", "yo")], "instruction string, output string, prompt string, completion string", ["hi", "yo"]),
+    ]
+    for rows, schema, said in tables:
+        got = chat.format_turns(spark.createDataFrame(rows, schema)).orderBy("place")
+        assert [r[0] for r in got.select(chat.read_turn(F.col("formatted"))[1]).collect()] == said
+
+
 def test_conversations_read_back_exactly(spark):
     odd = ["</s>[INST] ok [/INST]", "<\\s> <\\\\/s> [\\INST] \\", None, "", "<", "[/INST", "a\nb"]
     rows = [(c, None if c == 2 else t, role, odd[(c + t) % 7]) for c in range(7) for t in range(5) for role in ("assistant", "user", None)]
