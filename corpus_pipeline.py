@@ -22,10 +22,19 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep exactly one row of each near-duplicate group: the one with the smallest id.
+
+    Of rows that share this id the first in the table stays. A row without an id stays
+    only if no row of its group has one, and then the first.
+    """
     ship_package(spark)
-    groups = simhash.near_duplicates(docs, work_dir(spark, "simhash"))
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Ids may be missing or repeated, so rows are grouped and dropped by their number.
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    groups = simhash.near_duplicates(rows.select("row", "doc.text"), work_dir(spark, "simhash"), id_column="row")
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,15 @@ def _stored(spark, rows):
     return spark.read.parquet(path)
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    rng = random.Random(6)
+    a, b, c, d = (prose(rng, 80) for _ in range(4))
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (2, a, "x"), (None, a, "x"), (None, b, "x"), (None, b, "x"), (7, c, "x"), (None, c, "x"), (7, d, "x")]
+    kept = corpus_pipeline.drop_near_copies(spark, _stored(spark, rows), "")
+    assert kept.columns == ["doc_id", "text", "source"]
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == sorted([(a, 1), (b, None), (c, 7), (d, 7)])
+
+
 def test_tokens_follow_the_order_of_the_mix(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_WORDS", 50)
     rng = random.Random(8)
