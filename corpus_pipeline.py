@@ -45,15 +45,14 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row each time the mix takes a document, with its ``place`` in the mix.
 
-    The last document of a source may be cut short.
+    The document at which a source meets its target is taken whole or not at all,
+    whichever ends nearer to the target.
     """
     # The mix is planned on numbered rows without their texts, which are joined once.
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
     sized = rows.select("row", "doc.doc_id", "doc.source", mixing.count_words(F.col("doc.text")).alias("size"))
-    taken = mixing.mix_sources(sized, work_dir(spark, "mix")).where("taken > 0").select("row", "size", "taken", "place")
-    text = F.col("doc.text")
-    cut = F.when(F.col("taken") < F.col("size"), mixing.first_words(text, F.col("taken"))).otherwise(text)
-    return rows.join(taken, "row").select(*(cut.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "place"), "place")
+    taken = mixing.mix_sources(sized, work_dir(spark, "mix")).where("taken > 0 AND 2 * taken >= size").select("row", "place")
+    return rows.join(taken, "row").select(*(F.col("doc")[c].alias(c) for c in docs.columns if c != "place"), "place")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,3 +42,15 @@ def test_tokens_follow_the_order_of_the_mix(spark, monkeypatch):
         for source in "abc":
             assert abs(sources[start : start + 150].count(source) / 150 - sources.count(source) / len(order)) < 0.1
     assert all(x != y for x, y in zip(order, order[1:]))
+
+
+def test_the_mix_takes_documents_whole(spark):
+    rng = random.Random(8)
+    rows = [(i, prose(rng, 300 + i), "abc"[i % 3]) for i in range(12)]
+    text = {i: t for i, t, _ in rows}
+    size, taken = {s: sum(300 + i for i, _, x in rows if x == s) for s in "abc"}, dict.fromkeys("abc", 0)
+    for r in corpus_pipeline.mix_sources(spark, _stored(spark, rows), "").collect():
+        assert r["text"] == text[r["doc_id"]]
+        taken[r["source"]] += 300 + r["doc_id"]
+    targets = mixing.source_targets(spark.createDataFrame(list(size.items()), "source string, size long")).collect()
+    assert all(abs(taken[t["source"]] - t["target"]) <= 312 / 2 + 1 for t in targets)
