@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Parts of one credential lie at most this many characters apart.
+# Parts of one credential have at most this many characters between them.
 SCOPE_CHARS = 300
 # Kinds in the order in which spans that start together are listed: pattern, group
 # whose length counts, least length.
@@ -63,10 +63,14 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     pieces = rows.repartition("row").select("row", "doc_id", F.explode_outer("found").alias("p")).select("row", "doc_id", "p.*")
     so_far = Window.partitionBy("row", "kind").orderBy("i")
     placed = pieces.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far)).withColumn("start", F.col("end") - F.col("size"))
-    scope = Window.partitionBy("row").orderBy("start").rangeBetween(-SCOPE_CHARS, SCOPE_CHARS)
+    # The last end of the parts that start earlier, and the first start of those that start later.
+    earlier, later = (Window.partitionBy("row").orderBy(start).rangeBetween(Window.unboundedPreceding, 0) for start in ("start", F.desc("start")))
 
     def near(kinds: tuple[str, ...]) -> Column:
-        return F.coalesce(F.max(F.col("counts") & F.col("kind").isin(*kinds)).over(scope), F.lit(False))
+        part = F.col("counts") & F.col("kind").isin(*kinds)
+        behind = F.max(F.when(part, F.col("end"))).over(earlier) >= F.col("start") - SCOPE_CHARS
+        ahead = F.min(F.when(part, F.col("start"))).over(later) <= F.col("end") + SCOPE_CHARS
+        return F.coalesce(behind, F.lit(False)) | F.coalesce(ahead, F.lit(False))
 
     linked = placed.withColumns({"identifier": near(IDENTIFIERS), "secret": near(SECRETS)})
     complete = (

@@ -108,6 +108,20 @@ def test_secrets_with_positions_and_links(spark):
     assert secrets.find_secrets(documents(spark, [])).count() == 0
 
 
+def test_secrets_link_across_the_gap_between_parts(spark):
+    # Credentials made up for the test.
+    token, far = "token=" + "zY" * 500, " " * 299
+    rows = [
+        (1, f"{token} login=bob"), (2, f"login=bob {token}"), (3, f"{token}{far} login=bob"), (4, f"{token}{far}  login=bob"),
+        (5, f"https://x.example/{'q' * 900} login=bob password=hunter22"), (6, f"{token} x=1 login=bob https://x.example/a"),
+    ]
+    got = {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in secrets.find_secrets(documents(spark, rows)).collect()}
+    assert got == {
+        1: ["assign", "login"], 2: ["login", "assign"], 3: ["assign", "login"], 4: ["assign"],
+        5: ["endpoint", "login", "assign"], 6: ["assign", "login", "endpoint"],
+    }
+
+
 def test_quality_statistics_and_verdict(spark):
     rng = random.Random(5)
     rows = [*enumerate(texts()), (900, prose(rng, 80)), (901, " ".join(w + "***" for w in prose(rng, 80).split())), (902, prose(rng, 80).upper())]
