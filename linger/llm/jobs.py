@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linger.llm import decontaminate, mixing, pieces, quality, repeats, secrets, simhash, token_records, warc
+from linger.llm import decontaminate, manifest, mixing, periods, pieces, quality, recompression, repeats, secrets, simhash, token_records, warc
 from linger.llm.shipping import ship_package
 from linger.settings import work_dir
 
@@ -113,3 +113,32 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and greedy word pieces of every document."""
     return pieces.count_pieces(read(spark, data_dir, "documents"), tokenizer_json())
+
+
+def documents_without_known_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document an earlier one has in a passage, and a digest of the rest."""
+    rest = recompression.drop_repeats(read(spark, data_dir, "documents"), work_dir(spark, "passages"))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the longest, and digests of all and of the text without them."""
+    longest = F.array_sort("runs", lambda a, b: F.when(a["length"] != b["length"], b["length"] - a["length"])
+                           .when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"]).cast("int"))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    first = F.try_element_at(longest, F.lit(1))
+    return periods.collapse_runs(docs).select("doc_id", "runs", "kept", first.alias("best")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        _sha256(listed).alias("runs_sha256"), F.sha2("kept", 256).alias("collapsed_sha256"),
+    )
+
+
+def manifest_check(docs: DataFrame, received_text: Column) -> DataFrame:
+    """Check every document, with ``received_text`` in place of its text, against the manifest of all."""
+    def digest(text: Column) -> Column:
+        return manifest.leaf_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+
+    rows = docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"), digest(received_text).alias("received"))
+    return manifest.check_rows(rows, work_dir(docs.sparkSession, "manifest"))
