@@ -99,19 +99,17 @@ def canonical_turns(records: DataFrame) -> DataFrame:
     """``records`` with an array column ``turns`` of (role, text); all columns are kept.
 
     A layout fits if all fields that it needs are present; all other fields are
-    ignored. If one layout fits the table, it holds for all rows and null texts are
-    empty. A table that mixes layouts, as read from mixed JSON lines, fits several;
-    there each row is fingerprinted by its fields that are not null. Of the layouts
+    ignored. If one layout fits the table, the schema's fingerprint selects the mapping
+    for all rows, and null texts are empty. A table that mixes layouts, as read from
+    mixed JSON lines, fits several; there each row is fingerprinted by its fields that are not null. Of the layouts
     that fit a row, the one with most fields present is taken, and of equals the first
     in ``LAYOUTS``. A row that fits no layout has null turns.
     """
     fitting = _fitting(field_paths(records.schema))
-    if len(fitting) == 1:
-        layout, some = fitting[0]
-        return records.withColumn("turns", layout.turns(some))
     paths = sorted({p for layout, some in fitting for p in layout.needed + some})
     present = F.array_compact(F.array(*(F.when(F.col(_column(p)).isNotNull(), F.lit(p)) for p in paths)))
-    print_, turns = F.md5(F.array_join(present, "\n").cast("binary")), F.lit(None)
+    by_row = F.md5(F.array_join(present, "\n").cast("binary"))
+    print_, turns = by_row if len(fitting) > 1 else F.lit(fingerprint(paths)), F.lit(None)
     for layout, some, prints in _mappings(paths):
         turns = F.when(print_.isin(prints), layout.turns(some)).otherwise(turns)
     return records.withColumn("turns", turns)
@@ -125,9 +123,10 @@ def format_turns(records: DataFrame) -> DataFrame:
     to loss_end of each string are under the loss mask: all of an assistant's text
     and nothing else. Records without turns give no rows.
     """
-    # The record travels as one value, so its column names can't clash with the new ones.
-    whole = records.select(F.struct("*").alias("record"), "*")
-    rows = canonical_turns(whole).select("record", F.posexplode("turns").alias("place", "turn"))
+    # The record travels as one value, under a name longer than any of its columns'.
+    record = "record".ljust(1 + max(map(len, records.columns)), "_")
+    whole = records.select(F.struct("*").alias(record), "*")
+    rows = canonical_turns(whole).select(F.col(record).alias("record"), F.posexplode("turns").alias("place", "turn"))
     opening = F.concat(F.lit(TURN_START), F.regexp_replace(F.col("turn.role"), *map(F.lit, ESCAPE)), F.lit(ROLE_END))
     text = F.regexp_replace(F.col("turn.text"), *map(F.lit, ESCAPE))
     start = F.length(opening)

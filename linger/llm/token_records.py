@@ -4,7 +4,9 @@ A record is framed as: length of the body (unsigned 64-bit), masked checksum of
 the length (unsigned 32-bit), body, masked checksum of the body. The body holds
 a flag for a null id, the document id, and the token ids in the narrowest width
 that fits the vocabulary. All numbers are little-endian. A fixed marker follows
-every frame, so that readers can start anywhere in a file. The index has one
+every frame, so that readers can start anywhere in a file. Where a frame happens to
+hold the marker's beginning, a zero byte is put behind it, so the marker itself stands
+only between frames. The index has one
 row per document with its file, offset and length, for reads in any order.
 """
 
@@ -21,9 +23,12 @@ from pyspark.sql import functions as F
 
 from linger.llm.framing import scan_records, split_bases, write_records
 from linger.llm.tokens import word_encoder
+from linger.llm.words import blocks
 
-# Follows every frame. A frame is only accepted whole, by its length and checksums.
-MARKER = "\x1e~token-record-end~\x1e"
+# Follows every frame. No end of it is also its beginning, so a frame's last bytes can't
+# be taken for a part of it.
+MARKER = "\x1e~token-record-end~\x1f"
+_OPENING = MARKER[:-1].encode()
 
 
 def masked(data: bytes) -> int:
@@ -34,11 +39,13 @@ def masked(data: bytes) -> int:
 
 def frame(body: bytes) -> bytes:
     length = struct.pack("<Q", len(body))
-    return length + struct.pack("<I", masked(length)) + body + struct.pack("<I", masked(body))
+    whole = length + struct.pack("<I", masked(length)) + body + struct.pack("<I", masked(body))
+    return whole.replace(_OPENING, _OPENING + b"\0")
 
 
 def unframe(data: bytes) -> bytes:
     """The body of one frame; raises ValueError if any byte of it was damaged."""
+    data = data.replace(_OPENING + b"\0", _OPENING)
     length = data[:8]
     if len(data) < 16 or struct.unpack("<I", data[8:12])[0] != masked(length):
         raise ValueError("damaged record length")
@@ -62,16 +69,13 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_json: str, end_id:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_json)
         wide = max(encoder.tokenizer.get_vocab_size(), end_id + 1) > 65536
-        end = struct.pack("<I", end_id)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part, frames = batch.slice(start, 500), []
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
-                    ids += end
-                    if not wide:
-                        ids = np.frombuffer(ids, "<u4").astype("<u2").tobytes()
-                    frames.append(frame(struct.pack("<?qB", doc_id is None, doc_id or 0, 4 if wide else 2) + ids))
-                yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
+        width = 4 if wide else 2
+        for part, own in blocks(batches):
+            frames = []
+            for doc_id, ids in zip(part.column("id").to_pylist(), encoder.encode(own)):
+                ids = np.append(ids, end_id).astype(f"<u{width}")
+                frames.append(frame(struct.pack("<?qB", doc_id is None, doc_id or 0, width) + ids.tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
 
     write_records(texts.mapInArrow(run, "frame binary"), "frame", path, MARKER)
 
@@ -95,7 +99,9 @@ def index_token_records(spark: SparkSession, path: str, index_path: str) -> Data
     fields = "id long, position long, n_bytes long, n_tokens long, ids_crc32 long"
     scan_records(spark, path, MARKER, _read, fields).write.parquet(f"{index_path}/scan")
     scan = spark.read.parquet(f"{index_path}/scan")
-    before = Window.orderBy("file", "split").rowsBetween(Window.unboundedPreceding, -1)
+    # Files are in order of the number in their name, which grows beyond its usual width.
+    number = F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).cast("long")
+    before = Window.orderBy(number, "file", "split").rowsBetween(Window.unboundedPreceding, -1)
     per_split = scan.groupBy("file", "split").agg(F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("n"))
     starts = per_split.select("file", "split", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("tokens_before"))
     inside = Window.partitionBy("file", "split").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)

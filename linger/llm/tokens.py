@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
-from array import array
 from functools import lru_cache
 
+import numpy as np
+
+from linger.llm.words import Words
+
 # Distinct words whose ids a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_200_000
 
@@ -16,6 +19,7 @@ class WordEncoder:
     For such a tokenizer the ids of a text are those of its white-space separated
     words in turn, so a frequent word needs to be encoded once. The special tokens'
     own strings, when a text contains them, get the same ids as in a whole text.
+    Words are told apart by 64-bit hashes.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -23,19 +27,52 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers; null is empty."""
-        split = [(t or "").encode().split() for t in texts]
-        new = {w for words in split for w in words if w not in self.known}
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = {w for words in split for w in words}
-        listed = list(new)
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in listed], add_special_tokens=False)
-        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(listed, found))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self._forget()
+
+    def _forget(self) -> None:
+        # Hashes of all known words in order, each with its number; the ids of word n are
+        # those from borders[n] to borders[n + 1].
+        self.hashes, self.numbers = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.ids, self.borders = np.empty(1 << 16, "<u4"), np.zeros(1 << 16, np.int64)
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each text in UTF-8, as little-endian unsigned 32-bit integers."""
+        words = Words(texts)
+        distinct, first, word = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) + len(distinct) > REMEMBERED_WORDS:
+            self._forget()
+        new = self._unknown(distinct)
+        if new.any():
+            self._learn(words, distinct[new], first[new])
+        number = self.numbers[np.searchsorted(self.hashes, distinct)][word]
+        start, size = self.borders[number], self.borders[number + 1] - self.borders[number]
+        ends = np.r_[0, np.cumsum(size)]
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(start - ends[:-1], size)]
+        return np.split(ids, ends[words.first[1:-1]])
+
+    def _unknown(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.hashes, hashes)
+        return np.searchsorted(self.hashes, hashes, "right") == at
+
+    def _learn(self, words: Words, hashes: np.ndarray, places: np.ndarray) -> None:
+        """Encode words, given by their hashes in order and places where they stand."""
+        texts = [words.data[a:b].decode() for a, b in zip(words.starts[places].tolist(), words.ends[places].tolist())]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        known = len(self.hashes)
+        ends = self.borders[known] + np.cumsum([len(ids) for ids in found])
+        self.ids = _with(self.ids, self.borders[known], np.array([i for ids in found for i in ids], "<u4"))
+        self.borders = _with(self.borders, known + 1, ends)
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.numbers = np.insert(self.numbers, at, np.arange(known, known + len(hashes)))
+
+
+def _with(array: np.ndarray, place: int, values: np.ndarray) -> np.ndarray:
+    """``array`` with ``values`` from ``place`` on, made longer if need be."""
+    if place + len(values) > len(array):
+        array = np.r_[array, np.zeros(place + len(values), array.dtype)]
+    array[place : place + len(values)] = values
+    return array
 
 
 @lru_cache(maxsize=2)

@@ -167,7 +167,7 @@ def read_archive(spark: SparkSession, path: str, work: str) -> DataFrame:
     records = spark.read.parquet(f"{work}/records")
     broken = records.where("NOT whole")
     if not broken.isEmpty():
-        digests = _digest_in_pieces(spark, path, broken, split_bases(scan))
+        digests = _digest_in_pieces(spark, path, broken, f"{work}/pieces")
         records = records.join(digests, ["file", "start"], "left").withColumn(
             "payload_digest", F.coalesce("payload_digest", "joined_digest")
         )
@@ -177,7 +177,7 @@ def read_archive(spark: SparkSession, path: str, work: str) -> DataFrame:
     )
 
 
-def _digest_in_pieces(spark: SparkSession, path: str, records: DataFrame, bases: DataFrame) -> DataFrame:
+def _digest_in_pieces(spark: SparkSession, path: str, records: DataFrame, pieces_path: str) -> DataFrame:
     """Digests of payloads that hold a record start and were therefore cut into pieces."""
     def keep(piece: bytes, position: int, first: bool) -> dict:
         return {"position": position, "piece": piece}
@@ -186,8 +186,11 @@ def _digest_in_pieces(spark: SparkSession, path: str, records: DataFrame, bases:
         return F.explode(F.sequence(F.floor(start / BIN_BYTES), F.floor(end / BIN_BYTES)))
 
     wanted = records.select("file", "start", "after", "head_bytes", bins(F.col("start"), F.col("after")).alias("bin"))
-    pieces = scan_records(spark, path, CUT, keep, "position long, piece binary").where("position IS NOT NULL")
-    placed = pieces.join(bases, ["file", "split"]).select("file", (F.col("base") + F.col("position")).alias("at"), "piece")
+    # Stored, as another read may cut the files into other splits and move all positions.
+    files = records.select("file").distinct()
+    scan_records(spark, path, CUT, keep, "position long, piece binary").join(files, "file", "left_semi").write.parquet(pieces_path)
+    scan = spark.read.parquet(pieces_path)
+    placed = scan.where("position IS NOT NULL").join(split_bases(scan), ["file", "split"]).select("file", (F.col("base") + F.col("position")).alias("at"), "piece")
     # A record's first piece begins with its version line's last newline, at the file's start with the whole line.
     inside = (F.col("at") >= F.col("start")) & (F.col("at") < F.col("after"))
     parts = placed.withColumn("bin", F.floor(F.col("at") / BIN_BYTES)).join(wanted, ["file", "bin"]).where(inside)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
-from linger.llm import mixing
+from linger.llm import mixing, simhash
 from linger.settings import work_dir
 from tests.llm.corpus import prose
 
@@ -54,3 +54,30 @@ def test_the_mix_takes_documents_whole(spark):
         taken[r["source"]] += 300 + r["doc_id"]
     targets = mixing.source_targets(spark.createDataFrame(list(size.items()), "source string, size long")).collect()
     assert all(abs(taken[t["source"]] - t["target"]) <= 312 / 2 + 1 for t in targets)
+
+
+def test_near_copies_do_not_depend_on_how_files_are_read(spark, monkeypatch):
+    rng = random.Random(7)
+    copies = [prose(rng, 60) for _ in range(40)]
+    docs = _stored(spark, [(i, copies[i % 40], "x") for i in range(400)])
+    group = simhash.near_duplicates
+
+    def group_then_change(*args, **named):
+        groups = group(*args, **named)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        return groups
+
+    monkeypatch.setattr(simhash, "near_duplicates", group_then_change)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(r["doc_id"] for r in kept) == list(range(40))
+
+
+def test_every_stage_takes_an_empty_table(spark):
+    docs = _stored(spark, [])
+    for _, stage in corpus_pipeline.STAGES[:2] + corpus_pipeline.STAGES[3:]:
+        docs = stage(spark, docs, "")
+        assert docs.count() == 0

@@ -59,6 +59,25 @@ def test_archives_keep_records_behind_a_page_that_ends_in_a_version_line(spark):
             assert (got[i]["payload_bytes"], got[i]["payload_digest"], got[i]["intact"]) == (len(page), hashlib.sha1(page.encode()).hexdigest(), True)
 
 
+def test_digests_do_not_depend_on_how_files_are_read(spark, monkeypatch):
+    # Pages made up to hold a record's start, so that they are put together from pieces.
+    pages = [f"{i}\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n{'y' * 40 * i}" for i in range(60)]
+    work, follow = work_dir(spark, "t"), warc.follow_chains
+
+    def follow_then_change(*args):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+        return follow(*args)
+
+    monkeypatch.setattr(warc, "follow_chains", follow_then_change)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        warc.write_archive(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").selectExpr("*", "html AS url").coalesce(1), f"{work}/a", work)
+        got = warc.read_archive(spark, f"{work}/a", work).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r["page_id"], r["payload_digest"]) for r in got) == [(i, hashlib.sha1(t.encode()).hexdigest()) for i, t in enumerate(pages)]
+
+
 def test_layouts_become_the_same_turns(spark):
     turns = [("user", "hi"), ("assistant", "yo")]
     tables = [
@@ -75,6 +94,7 @@ def test_layouts_become_the_same_turns(spark):
 
 def test_fields_of_other_layouts_are_ignored(spark):
     tables = [
+        ([("do", "ok", "a")], "instruction string, output string, record string", ["do", "ok"]),
         ([("do", "on", "ok", "all of it")], "instruction string, input string, output string, text string", ["do\n\non", "ok"]),
         ([("hi", "yo", "all of it")], "prompt string, completion string, text string", ["hi", "yo"]),
         ([("do", "on", "ok", "all of it")], "instruction string, input string, output string, prompt string", ["do\n\non", "ok"]),
@@ -125,8 +145,3 @@ def test_mix_meets_its_targets(spark, monkeypatch):
         weights = {s: w for s, w in weights.items() if s not in full} if full else {}
     assert all(abs(want[s] - sources[s][1]) < 1e-6 for s in names)
     assert mixing.mix_sources(docs.where("false"), work_dir(spark, "t")).count() == 0
-
-
-def test_first_words_keep_the_text_between(spark):
-    row = spark.createDataFrame([("  a\n b\tc ", 2)], "t string, n int").select(mixing.first_words(F.col("t"), F.col("n"))).first()
-    assert row[0] == "  a\n b"

@@ -66,14 +66,17 @@ def test_repeated_passages_are_removed_exactly(spark):
 def test_token_records_round_trip(spark):
     definition = jobs.tokenizer_json()
     whole, work = Tokenizer.from_str(definition), work_dir(spark, "t")
+    # A text made up so that its ids, as bytes, begin like the marker between records.
+    like_marker = "sotu outback growthhacking acres chel swarovski suspicibellymoriblogger and more"
+    held = [like_marker, *texts(), like_marker, "<|endoftext|> a<|endoftext|>b <|ENDOFTEXT|>", like_marker]
     spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
     try:
-        token_records.write_token_records(documents(spark), f"{work}/r", definition, 1)
+        token_records.write_token_records(documents(spark, list(enumerate(held))), f"{work}/r", definition, 1)
         got = token_records.index_token_records(spark, f"{work}/r", f"{work}/i").orderBy("id").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     start = 0
-    for r, text in zip(got, texts(), strict=True):
+    for r, text in zip(got, held, strict=True):
         ids = np.array([*whole.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         assert (r["start"], r["n_tokens"], r["ids_crc32"]) == (start, len(ids), zlib.crc32(ids.tobytes()))
         with open(r["file"].removeprefix("file:"), "rb") as file:
@@ -81,6 +84,10 @@ def test_token_records_round_trip(spark):
             body = token_records.unframe(file.read(r["n_bytes"]))
         assert np.array_equal(np.frombuffer(body, "<u2", offset=10), ids)
         start += len(ids)
+    marker = token_records.MARKER.encode()
+    for body in (marker, marker[:-1], marker[:-1] + b"\0" + marker, b"x" + marker[:-1] * 2, marker[1:] + marker[:1]):
+        framed = token_records.frame(body)
+        assert token_records.unframe(framed) == body and (framed + marker).index(marker) == len(framed)
     damaged = bytearray(token_records.frame(b"some ids"))
     damaged[14] ^= 1
     with pytest.raises(ValueError):
