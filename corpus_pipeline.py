@@ -21,6 +21,16 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.keep_prose(docs)
 
 
+def _numbered(docs: DataFrame, path: str) -> DataFrame:
+    """The documents as ``doc``, each with a number in ``row``.
+
+    They are stored, because another read may cut the table's files into other splits
+    and would then number the rows differently.
+    """
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep exactly one row of each near-duplicate group: the one with the smallest id.
 
@@ -29,8 +39,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     ship_package(spark)
     # Ids may be missing or repeated, so rows are grouped and dropped by their number.
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
-    groups = simhash.near_duplicates(rows.select("row", "doc.text"), work_dir(spark, "simhash"), id_column="row")
+    work = work_dir(spark, "simhash")
+    rows = _numbered(docs, f"{work}/documents")
+    groups = simhash.near_duplicates(rows.select("row", "doc.text"), work, id_column="row")
     members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
     kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row")
@@ -49,9 +60,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     whichever ends nearer to the target.
     """
     # The mix is planned on numbered rows without their texts, which are joined once.
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    work = work_dir(spark, "mix")
+    rows = _numbered(docs, f"{work}/documents")
     sized = rows.select("row", "doc.doc_id", "doc.source", mixing.count_words(F.col("doc.text")).alias("size"))
-    taken = mixing.mix_sources(sized, work_dir(spark, "mix")).where("taken > 0 AND 2 * taken >= size").select("row", "place")
+    taken = mixing.mix_sources(sized, work).where("taken > 0 AND 2 * taken >= size").select("row", "place")
     return rows.join(taken, "row").select(*(F.col("doc")[c].alias(c) for c in docs.columns if c != "place"), "place")
 
 
