@@ -167,6 +167,8 @@ def repeated_spans(texts: DataFrame, work: str) -> DataFrame:
     def stored(frame: DataFrame, name: str) -> DataFrame:
         # Written before it is joined, so that Spark sees sizes and can split a frequent key.
         frame.write.parquet(f"{work}/{name}")
+        # Spark deletes the shuffle files of finished steps once the driver has collected their plans.
+        spark.sparkContext._jvm.System.gc()
         return spark.read.parquet(f"{work}/{name}")
 
     per_anchor = texts.mapInArrow(_list_anchors, "anchor long, doc long").groupBy("anchor")
