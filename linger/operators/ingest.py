@@ -31,14 +31,20 @@ REJECT_REASONS = ("bad_json", "missing_key", "bad_time")
 def decode_body(value: Column | str, schema: str = MESSAGE_SCHEMA) -> Column:
     """The message body as a struct; null unless the value is exactly one JSON object.
 
-    The value is read as the only element of a list: text behind the object or a
-    second object would otherwise be ignored.
+    The value is read as the first element of a list. Behind it stands a mark made from
+    the value's own digest: if anything but one object stands before it, the reader
+    fails, ends early or finds the mark in another place.
     """
     v = F.col(value) if isinstance(value, str) else value
-    listed = F.from_json(F.concat(F.lit("["), v, F.lit("]")), f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
+    text = F.concat(F.lit("["), v, F.lit(',{"_end":"'), F.md5(v.cast("binary")), F.lit('"}]'))
+    listed = F.from_json(text, f"array<struct<{schema},_end:string>>", {"allowSingleQuotes": "false"})
+
+    def single(objects: Column) -> Column:
+        marked = F.try_element_at(objects, F.lit(2))["_end"] == F.md5(v.cast("binary"))
+        return (F.size(objects) == 2) & F.try_element_at(objects, F.lit(1)).isNotNull() & marked
+
     # Written so that the decoded list is named once: each mention would decode again.
-    single = F.flatten(F.filter(F.array(listed), lambda objects: F.size(objects) == 1))
-    return F.when(v.rlike(r"\}\s*$"), F.try_element_at(single, F.lit(1)))
+    return F.try_element_at(F.flatten(F.filter(F.array(listed), single)), F.lit(1))
 
 
 def parse_sightings(log: DataFrame, on_error: str = "keep") -> DataFrame:

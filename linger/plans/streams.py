@@ -8,24 +8,29 @@ session's checkpoint dir.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from linger.plans import queries
-from linger.operators.state import ADVANCING_STATE_SCHEMA
 from linger.settings import KEYS, RETENTION_MS, work_dir
 from linger.sources.offsets import load_offsets
 from linger.sources.store import VersionedStore
 from linger.sources.tables import read_log, read_table, table_path
-from linger.sources.topic import read_topic_files
+from linger.sources.topic import land_in_order, read_topic_files
 from linger.streaming import exactly_once, jobs
 from linger.streaming.closing import ClosingSink, Footfall, Visits, all_results
 from linger.streaming.dwell_state import COMPAT_SCHEMA, UPDATE_SCHEMA
 from linger.streaming.exactly_once import start_exactly_once
-from linger.streaming.kv_sinks import KV_SCHEMA, PositionCommitter, TotalsPublisher, seed
+from linger.streaming.kv_sinks import KV_SCHEMA, GainPublisher, PositionCommitter, TotalsPublisher, TotalsTable, seed
 from linger.streaming.visit_state import VISIT_SCHEMA
 from linger.streaming.exactly_once import totals as exactly_once_totals
 
+# Micro-batches in which jobs that are stopped and resumed take the log.
+PARTS = 3
+
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic_files(spark, table_path(data_dir, "probe_log"))
@@ -49,17 +54,64 @@ def stream_dwell_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _change_feed(spark, data_dir).select("batch_id", *KEYS, "dwell_ms", "too_late")
 
 
+def _stopped_and_resumed(spark: SparkSession, data_dir: str, root: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Stream the log in several micro-batches; stop with messages left, start again, and run to the end."""
+    land_in_order(read_log(spark, data_dir), f"{root}/log", PARTS)
+    jobs.stop_after(start(read_topic_files(spark, f"{root}/log", max_files_per_trigger=1)), 1)
+    jobs.run_to_end(start(read_topic_files(spark, f"{root}/log", max_files_per_trigger=1)))
+
+
 def start_or_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the dwell stream with a checkpoint, stop it, and start it again
+    """Start the dwell stream with a checkpoint, stop it amid the log, and start it again
     from the same checkpoint; returns the totals table after the last run."""
     root = work_dir(spark, "dwell-resume")
-    for _ in range(2):
-        jobs.run_to_end(
-            jobs.start_totals_board(
-                _log_stream(spark, data_dir), f"{root}/store", f"{root}/checkpoint", trigger=None
-            )
-        )
-    return VersionedStore(spark, f"{root}/store").read("totals", jobs.TOTALS_SCHEMA)
+
+    def start(log: DataFrame) -> StreamingQuery:
+        return jobs.start_totals_board(log, f"{root}/store", f"{root}/checkpoint", trigger=None)
+
+    _stopped_and_resumed(spark, data_dir, root, start)
+    return jobs.current_totals(VersionedStore(spark, f"{root}/store"))
+
+
+def resume_stream_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of the dwell stream started from the stored state instead of from nothing.
+
+    Keys that the log doesn't touch keep their stored total."""
+    root = work_dir(spark, "dwell-from-state")
+    stored = read_table(spark, data_dir, "dwell_state")
+    query = (
+        jobs.dwell_updates(_log_stream(spark, data_dir), initial=stored)
+        .writeStream.format("parquet")
+        .option("path", f"{root}/feed")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    jobs.run_to_end(query)
+    feed = spark.read.schema(UPDATE_SCHEMA).parquet(f"{root}/feed").drop("batch_id")
+    return jobs.final_totals(feed.unionByName(stored.select(*KEYS, "dwell_ms", "max_ts", F.lit(0).cast("long").alias("too_late"))))
+
+
+def resume_published_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key-value totals after a job that lost its checkpoint went on publishing them.
+
+    Its state is rebuilt from the archive up to the stored positions. What the messages
+    from there on add to a key's total is added to its published value."""
+    root = work_dir(spark, "published")
+    store, kept = (VersionedStore(spark, f"{root}/{name}") for name in ("store", "totals"))
+    positions = load_offsets(read_table(spark, data_dir, "probe_offsets"))
+    published = read_table(spark, data_dir, "dwell_kv")
+    exactly_once.rebuild(store, read_log(spark, data_dir), positions)
+    table = TotalsTable(kept)
+    seed(kept, "totals", published)
+    GainPublisher(store, table).start_from(published)
+
+    def start(log: DataFrame) -> StreamingQuery:
+        step = GainPublisher(store, table)
+        return log.writeStream.foreachBatch(step).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+
+    _stopped_and_resumed(spark, data_dir, root, start)
+    return table.read()
 
 
 def stream_shop_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +164,7 @@ def live_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     positions = load_offsets(read_table(spark, data_dir, "probe_offsets"))
     exactly_once.start_from(store, read_table(spark, data_dir, "dwell_state"), positions)
     jobs.run_to_end(start_exactly_once(_log_stream(spark, data_dir), f"{root}/store", f"{root}/checkpoint", trigger=None))
-    return store.read("state", ADVANCING_STATE_SCHEMA).select(*KEYS, "dwell_ms", "max_ts", "too_late")
+    return exactly_once.state(store).select(*KEYS, "dwell_ms", "max_ts", "too_late")
 
 
 def rebuild_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +174,7 @@ def rebuild_state(spark: SparkSession, data_dir: str) -> DataFrame:
     exactly_once.rebuild(store, read_log(spark, data_dir), load_offsets(read_table(spark, data_dir, "probe_offsets")))
     # The job keeps one gap more of history than the retention.
     recent = F.filter("history", lambda t: t >= F.col("max_ts") - RETENTION_MS)
-    return store.read("state", ADVANCING_STATE_SCHEMA).withColumn("history", recent)
+    return exactly_once.state(store).withColumn("history", recent)
 
 
 def _closing(spark: SparkSession, data_dir: str, rule: Footfall | Visits) -> DataFrame:
@@ -225,7 +277,7 @@ def upsert_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         .start()
     )
     jobs.run_to_end(query)
-    return store.read("totals", KV_SCHEMA)
+    return TotalsTable(store).read()
 
 
 def compat_drift(spark: SparkSession, data_dir: str) -> DataFrame:

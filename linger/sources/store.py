@@ -6,7 +6,9 @@ atomic rename. Readers take the highest committed version, so a writer that
 dies midway leaves the previous version in force, and writing a version again
 after a failure simply overwrites the uncommitted files. A store removes tables that
 it wrote itself once ``keep`` newer versions replace them; logs, whose versions add up
-to one table, stay. Several tables written
+to one table, stay. A table with one row per key can be kept as changes: each version
+holds only the rows that it changed, and every few versions the whole table, so that what
+a commit writes depends on the keys it touches. Several tables written
 in one version (totals and consumer positions, say) are committed together.
 
 File operations go through the Hadoop FileSystem of the path, so the folder can
@@ -15,17 +17,20 @@ live on any storage Spark can write to that renames atomically.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class VersionedStore:
-    def __init__(self, spark: SparkSession, root: str, keep: int = 100) -> None:
+    def __init__(self, spark: SparkSession, root: str, keep: int = 100, whole_every: int = 20) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         # At a commit every five seconds a reader has over eight minutes to finish.
         self.keep = keep
+        # Fewer than ``keep``: a reader needs all changes since the last whole table.
+        self.whole_every = min(whole_every, keep)
         self._written: list[list[str]] = []
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -71,6 +76,40 @@ class VersionedStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _changes(self, name: str) -> tuple[int | None, list[int]]:
+        """The last version with the whole table ``name``, and the later ones with changes to it."""
+        changed = []
+        for v in reversed(self.versions()):
+            if self._fs.exists(self._Path(self.table_path(v, name))):
+                return v, changed
+            if self._fs.exists(self._Path(self.table_path(v, f"{name}-changes"))):
+                changed.append(v)
+        return None, changed
+
+    def read_keyed(self, name: str, schema: str, keys: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+        """Table ``name`` with one row per key as of the latest version; ``only`` names the keys wanted."""
+        whole, changed = self._changes(name)
+        rows = self.spark.createDataFrame([], schema) if whole is None else self.read(name, schema, whole)
+        rows = rows.withColumn("_version", F.lit(whole or 0).cast("long"))
+        if changed:
+            paths = [self.table_path(v, f"{name}-changes") for v in changed]
+            rows = rows.unionByName(self.spark.read.schema(f"{schema}, _version long").parquet(*paths))
+        if only is not None:
+            rows = rows.join(only, list(keys), "left_semi")
+        if not changed:
+            return rows.drop("_version")
+        values = [c for c in rows.columns if c not in (*keys, "_version")]
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_version").alias("_row"))
+        return latest.select(*keys, *(F.col("_row")[c].alias(c) for c in values))
+
+    def changed(self, version: int, name: str, schema: str, keys: Sequence[str], rows: DataFrame) -> dict[str, DataFrame]:
+        """What to commit as ``version`` so that ``rows`` take the place of their keys' rows in table ``name``."""
+        whole, changes = self._changes(name)
+        if whole is not None and len(changes) + 1 < self.whole_every:
+            return {f"{name}-changes": rows.withColumn("_version", F.lit(version).cast("long"))}
+        others = self.read_keyed(name, schema, keys).join(rows.select(*keys), list(keys), "left_anti")
+        return {name: others.unionByName(rows)}
+
     def commit(self, version: int, tables: dict[str, DataFrame], logs: Collection[str] = ()) -> None:
         """Write ``tables`` as ``version`` and publish them together; ``logs`` names those
         that add to earlier versions instead of replacing them."""

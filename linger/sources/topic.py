@@ -52,14 +52,35 @@ def read_topic_kafka(
     )
 
 
+def land_in_order(log: DataFrame, path: str, parts: int) -> None:
+    """Write an archived log as so many files, each with the next arrival batches.
+
+    The file source reads files in order of their age, so they are written one after
+    the other; a stream limited to one file or so many bytes a trigger then takes the
+    log in several micro-batches that follow each other like the messages did.
+    """
+    shares = [n / parts for n in range(1, parts)]
+    borders = log.agg(F.percentile_approx("batch_id", F.lit(shares), 10_000)).first()[0] or []
+    borders = sorted(set(borders))
+    for low, high in zip([None, *borders], [*borders, None]):
+        after = F.lit(True) if low is None else F.col("batch_id") > low
+        until = F.lit(True) if high is None else F.col("batch_id") <= high
+        log.where(after & until).coalesce(1).write.mode("append").parquet(path)
+
+
 def read_topic_files(
     spark: SparkSession,
     path: str,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the archived log at ``path``, a parquet file or a folder of them,
-    with the declared schema, files in order of arrival."""
+    with the declared schema, files in order of arrival.
+
+    A micro-batch takes at most so many files, or so many bytes but at least one file."""
     reader = spark.readStream.schema(LOG_SCHEMA)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     # The source takes a plain path for a folder; a pattern may also match a file.

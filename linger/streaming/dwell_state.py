@@ -80,6 +80,17 @@ class DwellProcessor(StatefulProcessor):
         self.visits = handle.getValueState("visits", _VISITS_SCHEMA)
         self.seen = handle.getMapState("seen", "hour bigint", "times array<bigint>")
 
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        """Take over a key's stored history, total and mark."""
+        row = initialState.iloc[0]
+        times = np.unique(np.asarray(row["history"], dtype=np.int64))
+        starts, ends = merge_visits(times, times, self.gap_ms)
+        closed = int(row["dwell_ms"]) - int((ends - starts).sum())
+        self.visits.update((int(row["max_ts"]), closed, 0, starts.tolist(), ends.tolist()))
+        hours = times // _HOUR_MS
+        for hour in np.unique(hours).tolist():
+            self.seen.updateValue((hour,), (times[hours == hour].tolist(),))
+
     def _new_sightings(self, rows: Iterator[pd.DataFrame], known: bool) -> tuple[np.ndarray, np.ndarray]:
         """Distinct times never taken in before, with their first batch, in
         arrival order (batch, then time)."""

@@ -2,10 +2,12 @@
 restarts, replays and a lost checkpoint.
 
 Each micro-batch runs as one ``foreachBatch`` step against a versioned store
-holding four tables that are always published together:
+holding these tables that are always published together:
 
 * ``offsets``: next offset to read per partition;
-* ``state``: per-key history, total, mark and too-late count;
+* ``state``: per-key history, total, mark and too-late count, kept as changes: a
+  version holds only the keys that its sightings touched;
+* ``touched``: the keys with a valid sighting in that version's messages;
 * ``seen``: the sightings taken in by that version (an append-only log),
   sorted by UTC hour: a repeat has the same time as its original, so a
   micro-batch filters on the hours its own sightings fall in and parquet
@@ -75,13 +77,16 @@ class ExactlyOnceDwell:
             new = candidates.join(seen, [*KEYS, "ts_ms", "hour"], "left_anti").persist()
             cached.append(new)
 
+            # All keys heard, also those that brought nothing new.
+            touched = candidates.select(*KEYS).distinct().persist()
+            cached.append(touched)
+
             def hold(frame: DataFrame) -> DataFrame:
                 cached.append(frame.persist())
                 return frame
 
-            state = advance_state(
-                store.read("state", ADVANCING_STATE_SCHEMA), new, KEYS, self.gap_ms, self.retention_ms, hold=hold
-            )
+            known = hold(store.read_keyed("state", ADVANCING_STATE_SCHEMA, KEYS, only=touched))
+            state = hold(advance_state(known, new, KEYS, self.gap_ms, self.retention_ms, hold=hold))
             ends = parsed.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
             moved = positions.unionByName(ends).groupBy("partition").agg(
                 F.max("next_offset").alias("next_offset")
@@ -89,7 +94,8 @@ class ExactlyOnceDwell:
             store.commit(
                 version,
                 {
-                    "state": state,
+                    **store.changed(version, "state", ADVANCING_STATE_SCHEMA, KEYS, state),
+                    "touched": touched,
                     "seen": new.select(*KEYS, "ts_ms", "hour").sortWithinPartitions("hour"),
                     "rejects": new_rejects,
                     "offsets": moved,
@@ -141,9 +147,14 @@ def rebuild(store: VersionedStore, log: DataFrame, stored_positions: DataFrame)
     ExactlyOnceDwell(store)(consumed, 0)
 
 
+def state(store: VersionedStore) -> DataFrame:
+    """The committed per-key state (columns of ``ADVANCING_STATE_SCHEMA``)."""
+    return store.read_keyed("state", ADVANCING_STATE_SCHEMA, KEYS)
+
+
 def totals(store: VersionedStore) -> DataFrame:
     """The committed per-key totals: ``(shop_id, mac, dwell_ms, too_late)``."""
-    return store.read("state", ADVANCING_STATE_SCHEMA).select(*KEYS, "dwell_ms", "too_late")
+    return state(store).select(*KEYS, "dwell_ms", "too_late")
 
 
 def quarantine(store: VersionedStore) -> DataFrame:

@@ -30,10 +30,13 @@ def sighting_stream(log: DataFrame) -> DataFrame:
 
 
 def dwell_updates(
-    log: DataFrame, gap_ms: int = GAP_MS, retention_ms: int | None = RETENTION_MS
+    log: DataFrame, gap_ms: int = GAP_MS, retention_ms: int | None = RETENTION_MS, initial: DataFrame | None = None
 ) -> DataFrame:
     """The dwell change feed of a log stream (columns of ``UPDATE_SCHEMA``).
 
+    A query without a checkpoint goes on from ``initial``: stored per-key state with
+    history, dwell_ms and max_ts, one row per key.
+
     Per-key state lives in the state store; the RocksDB provider keeps it on
     local disk and checkpoints it incrementally.
     """
@@ -42,7 +45,8 @@ def dwell_updates(
         sighting_stream(log)
         .groupBy(*KEYS)
         .transformWithStateInPandas(
-            DwellProcessor(gap_ms, retention_ms), UPDATE_SCHEMA, "Append", "None"
+            DwellProcessor(gap_ms, retention_ms), UPDATE_SCHEMA, "Append", "None",
+            initialState=None if initial is None else initial.select(*KEYS, "history", "dwell_ms", "max_ts").groupBy(*KEYS),
         )
     )
 
@@ -122,7 +126,8 @@ def start_change_feed(
 class TotalsBoard:
     """``foreachBatch`` sink keeping the keyed totals table and the shop board.
 
-    Each micro-batch writes the store's next version, holding both tables. Totals
+    Each micro-batch writes the store's next version, holding the totals it changed
+    and the board. Totals
     are absolute and only grow, so merging a replayed micro-batch changes nothing,
     and a new checkpoint, whose micro-batches count from 0 again, goes on safely.
     """
@@ -131,9 +136,15 @@ class TotalsBoard:
         self.store = store
 
     def __call__(self, updates: DataFrame, epoch_id: int) -> None:
-        previous = self.store.read("totals", TOTALS_SCHEMA)
-        totals = final_totals(previous.unionByName(updates.select(*KEYS, "dwell_ms", "max_ts", "too_late")))
-        self.store.commit(self.store.next_version(), {"totals": totals, "board": shop_board(totals)})
+        store, version = self.store, self.store.next_version()
+        new = final_totals(updates).persist()
+        try:
+            known = store.read_keyed("totals", TOTALS_SCHEMA, KEYS)
+            changed = final_totals(known.join(new, list(KEYS), "left_semi").unionByName(new))
+            totals = final_totals(known.unionByName(new))
+            store.commit(version, {**store.changed(version, "totals", TOTALS_SCHEMA, KEYS, changed), "board": shop_board(totals)})
+        finally:
+            new.unpersist()
 
 
 def start_totals_board(
@@ -155,6 +166,11 @@ def start_totals_board(
     return _trigger(writer, trigger).start()
 
 
+def current_totals(store: VersionedStore) -> DataFrame:
+    """The keyed totals table that ``TotalsBoard`` keeps."""
+    return store.read_keyed("totals", TOTALS_SCHEMA, KEYS)
+
+
 def start_quarantine(log: DataFrame, path: str, checkpoint: str, trigger: str | None = "5 seconds") -> StreamingQuery:
     """Append every undecodable message with its reason to parquet at ``path``.
 
@@ -191,6 +207,18 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def stop_after(query: StreamingQuery, batches: int) -> None:
+    """Stop a running query once it has finished so many micro-batches of this run.
+
+    The stop may hit the next micro-batch on its way; the checkpoint then repeats it.
+    """
+    while query.isActive and sum(p["numInputRows"] > 0 for p in query.recentProgress) < batches:
+        query.awaitTermination(0.1)
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    query.stop()
+
+
 def _event_time(log: DataFrame) -> DataFrame:
     return sighting_stream(log).withColumn("event_time", F.timestamp_millis("ts_ms"))
 

@@ -151,6 +151,6 @@ def test_board_with_processing_time_trigger(spark, tmp_path):
     finally:
         query.stop()
     store = VersionedStore(spark, f"{root}/store")
-    assert _by_shop(store.read("totals", jobs.TOTALS_SCHEMA).collect()) == _expected(1)
+    assert _by_shop(jobs.current_totals(store).collect()) == _expected(1)
     board = {r["shop_id"]: (r["keys"], r["dwell_ms"]) for r in store.read("board", jobs.BOARD_SCHEMA).collect()}
     assert board == {shop: (1, ms) for shop, ms in _expected(1).items()}

@@ -36,6 +36,14 @@ MESSAGES = [
     ('{"id":"s1","time":"2026/03/05 10:00:07","mac":"aa"} junk', "bad_json", None, None),
     ('{"id":"s1","mac":"aa"}{"id":"s2","mac":"bb"}', "bad_json", None, None),
     ('{"id":"s1","mac":"aa"},{"id":"s2","mac":"bb"}', "bad_json", None, None),
+    ('{"id":"s1","time":"2026/03/05 10:00:07","mac":"aa"}] junk {}', "bad_json", None, None),
+    ('{"id":"s1","mac":"aa"}][{"id":"s2","mac":"bb"}', "bad_json", None, None),
+    ('{"id":"s1","mac":"aa"},{"_end":"x"}', "bad_json", None, None),
+    ('{"id":"s1","mac":"aa"},null', "bad_json", None, None),
+    ("null", "bad_json", None, None),
+    ("", "bad_json", None, None),
+    ('7', "bad_json", None, None),
+    (' {"id":"s1","time":"2026/03/05 10:00:07","mac":"aa","_end":"x"}\n', None, "s1", 1772704807000),
     ("{'id':'s1','time':'2026/03/05 10:00:07','mac':'aa'}", "bad_json", None, None),
     ('{"id":"s1","time":20260305,"mac":"aa"}', "bad_time", "s1", None),
 ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import shutil
@@ -9,14 +10,17 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from linger.plans import streams
-from linger.settings import work_dir
+from linger.plans import queries, streams
+from linger.settings import KEYS, work_dir
+from linger.sources.kvstore import write_kv
 from linger.sources.store import VersionedStore
-from linger.sources.tables import read_table
-from linger.sources.topic import read_topic_files
+from linger.sources.tables import LOG_SCHEMA, read_table
+from linger.sources.topic import land_in_order, read_topic_files
 from linger.streaming import exactly_once, jobs
+from linger.streaming.kv_sinks import GainPublisher
 from tests.conftest import data_dir
 from tests.test_cases import _by_shop, _expected, _log, _staged
+from tests.test_kv_client import FileClient
 
 
 @pytest.mark.parametrize("crash", ["commit lost", "checkpoint lost"])
@@ -32,7 +36,7 @@ def test_board_goes_on_after_a_crash(spark, tmp_path, crash):
             shutil.copytree(checkpoint, f"{root}/after", ignore=lambda d, names: [n for n in names if d.endswith("/commits") and last in n])
             checkpoint = f"{root}/after"
         jobs.run_to_end(jobs.start_totals_board(read_topic_files(spark, folder), f"{root}/store", checkpoint, trigger=None))
-    totals = VersionedStore(spark, f"{root}/store").read("totals", jobs.TOTALS_SCHEMA)
+    totals = jobs.current_totals(VersionedStore(spark, f"{root}/store"))
     assert _by_shop(totals.collect()) == _expected(1)
 
 
@@ -77,3 +81,78 @@ def test_store_removes_replaced_tables_and_keeps_logs(spark):
         store.commit(n, {"state": spark.range(n), "log": spark.range(1)}, logs=("log",))
     assert [os.path.exists(store.table_path(n, "state")) for n in range(1, 5)] == [False, False, True, True]
     assert store.read("state", "id long").count() == 4 and store.read_all("log", "id long").count() == 4
+
+
+def test_commits_hold_only_the_keys_they_touch(spark, tmp_path):
+    root = work_dir(spark, "small")
+    store = VersionedStore(spark, f"{root}/store", whole_every=4)
+    step = exactly_once.ExactlyOnceDwell(store)
+    log = _log(spark)
+    # A first batch of many keys, then batches of one device each.
+    value = F.concat(F.lit('{"id":"x","mac":"m'), F.col("id"), F.lit('","time":"2026/03/05 10:00:07"}'))
+    row = [F.lit("wifi-probe").alias("topic"), F.lit(99).alias("partition"), F.col("id").alias("offset"), F.lit(None).cast("string").alias("key"),
+           value.alias("value"), F.current_timestamp().alias("log_ts"), F.col("id").alias("batch_id")]
+    messages = spark.range(57).select(*row).select(log.columns)
+    for low, high in [(0, 50), *((n, n + 1) for n in range(50, 57))]:
+        step(messages.where(f"offset >= {low} AND offset < {high}"), low)
+    rows = {}
+    for v in store.versions():
+        for name in ("state", "state-changes"):
+            if os.path.exists(store.table_path(v, name)):
+                rows[v] = (name, spark.read.parquet(store.table_path(v, name)).count())
+    assert rows == {
+        1: ("state", 50), 2: ("state-changes", 1), 3: ("state-changes", 1), 4: ("state-changes", 1),
+        5: ("state", 54), 6: ("state-changes", 1), 7: ("state-changes", 1), 8: ("state-changes", 1),
+    }
+    assert exactly_once.totals(store).count() == 57
+
+
+def test_stop_amid_the_log_and_resume(spark, tmp_path):
+    root, folder = work_dir(spark, "stop"), str(tmp_path / "log")
+    land_in_order(_log(spark), folder, 3)
+
+    def start():
+        log = read_topic_files(spark, folder, max_bytes_per_trigger=1)
+        return jobs.start_totals_board(log, f"{root}/store", f"{root}/checkpoint", trigger=None)
+
+    jobs.stop_after(start(), 1)
+    done = len([n for n in os.listdir(f"{root}/checkpoint/commits") if n.isdigit()])
+    jobs.run_to_end(start())
+    batches = len([n for n in os.listdir(f"{root}/checkpoint/commits") if n.isdigit()])
+    assert 1 <= done < batches
+    assert _by_shop(jobs.current_totals(VersionedStore(spark, f"{root}/store")).collect()) == _expected(1)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stream_started_from_stored_state_folds_like_the_batch_job(spark, folder):
+    got, want = (job(spark, data_dir(folder)).select(*KEYS, "dwell_ms", "max_ts", "too_late").collect()
+                 for job in (streams.resume_stream_dwell, queries.fold_batches))
+    assert sorted(map(str, got)) == sorted(map(str, want))
+
+
+def test_gains_reach_a_client_and_survive_a_replay(spark, tmp_path):
+    """Messages made up for the test: two devices heard before and after the stored positions."""
+    def log(rows):
+        body = '{{"id":"{}","mac":"{}","time":"2026/03/05 10:0{}:00"}}'.format
+        when = dt.datetime(2026, 3, 5)
+        return spark.createDataFrame([("wifi-probe", 0, o, None, body(*m), when, o) for o, m in rows], LOG_SCHEMA)
+
+    archive = log([(0, ("s", "a", 0)), (1, ("s", "a", 2)), (2, ("s", "b", 0)), (3, ("s", "a", 1))])
+    later = log([(4, ("s", "a", 5)), (5, ("s", "c", 0)), (6, ("s", "b", 0))])
+    published = spark.createDataFrame([("s-a", "1000"), ("s-c", "0x7"), ("s-z", "007")], "key string, value string")
+    store, folder = VersionedStore(spark, f"{work_dir(spark, 'gains')}/store"), str(tmp_path)
+    exactly_once.rebuild(store, archive, spark.createDataFrame([(0, 3)], "partition int, next_offset bigint"))
+
+    def publisher():
+        return GainPublisher(store, lambda rows: write_kv(rows, lambda: FileClient(folder)))
+
+    publisher().start_from(published)
+    rest = archive.where("offset >= 3").unionByName(later)
+    # The second run gets the batch again, as after a crash behind the sink's commit.
+    for step in (publisher(), publisher()):
+        step(rest, 0)
+        # From 10:02 the stay of a grows to 10:05; b and c were heard once.
+        assert FileClient.read(folder) == {"s-a": "181000", "s-b": "0", "s-c": "0"}
+        for name in os.listdir(folder):
+            os.truncate(os.path.join(folder, name), 0)
+    assert exactly_once.totals(store).count() == 3
