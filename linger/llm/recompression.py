@@ -167,13 +167,19 @@ def repeated_spans(texts: DataFrame, work: str) -> DataFrame:
     def stored(frame: DataFrame, name: str) -> DataFrame:
         # Written before it is joined, so that Spark sees sizes and can split a frequent key.
         frame.write.parquet(f"{work}/{name}")
-        # Spark deletes the shuffle files of finished steps once the driver has collected their plans.
-        spark.sparkContext._jvm.System.gc()
         return spark.read.parquet(f"{work}/{name}")
 
+    def delete(*names: str) -> None:
+        """Free the space of tables that all later steps can do without."""
+        context = spark.sparkContext
+        for name in names:
+            path = context._jvm.org.apache.hadoop.fs.Path(f"{work}/{name}")
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
     per_anchor = texts.mapInArrow(_list_anchors, "anchor long, doc long").groupBy("anchor")
     shared = stored(per_anchor.agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("anchor"), "anchors")
     units = stored(texts.mapInArrow(_list_units, UNIT_SCHEMA).join(shared, "anchor", "left_semi"), "units")
+    delete("anchors")
     # The first document with the same words decides for all others.
     one = F.min(F.struct("doc", "low", "size")).alias("one")
     contents = stored(units.groupBy("anchor", "content").agg(one, F.max("doc").alias("last")), "contents")
@@ -186,6 +192,7 @@ def repeated_spans(texts: DataFrame, work: str) -> DataFrame:
     places = later.groupBy("anchor", "content").agg(F.collect_set("place").alias("places"))
     decided = contents.join(places, ["anchor", "content"], "left").where("one.doc < last OR places IS NOT NULL")
     decided = stored(decided.select("anchor", "content", F.col("one.doc").alias("first"), "places"), "decided")
+    delete("contents", "windows", "first")
     span = F.array(F.col("low"), F.col("low") + F.col("size") + F.lit(WINDOW - 1))
     single = F.transform("places", lambda p: F.array(F.col("low") + p, F.col("low") + p + WINDOW))
     spans = F.when(F.col("doc") > F.col("first"), F.array(span)).otherwise(single)
