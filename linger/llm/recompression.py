@@ -29,6 +29,7 @@ from linger.llm.words import SpanHash, Words, blocks, scramble
 WINDOW = 13
 # Rounds that name pairs. Each makes symbols longer and the inside of a window shorter.
 PAIR_ROUNDS = 3
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 UNIT_SCHEMA = "anchor long, content long, doc long, low int, size int"
 WINDOW_SCHEMA = "anchor long, words long, content long, doc long, place int"
@@ -166,7 +167,13 @@ def repeated_spans(texts: DataFrame, work: str) -> DataFrame:
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         # Written before it is joined, so that Spark sees sizes and can split a frequent key.
-        frame.write.parquet(f"{work}/{name}")
+        # No later step reads the shuffle files of this one, so they need not pile up.
+        before = spark.conf.get(CLEAN_UP)
+        spark.conf.set(CLEAN_UP, "true")
+        try:
+            frame.write.parquet(f"{work}/{name}")
+        finally:
+            spark.conf.set(CLEAN_UP, before)
         return spark.read.parquet(f"{work}/{name}")
 
     def delete(*names: str) -> None:
