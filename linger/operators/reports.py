@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from linger.functions.credit import credit, utc_date, utc_hour
 from linger.operators.lateness import LATE, TOO_LATE
-from linger.settings import GAP_MS, MS_PER_DAY
+from linger.operators.sessions import time_slice
+from linger.settings import GAP_MS, MS_PER_DAY, SLICE_MS
 
 _MINUTE = 60_000
 _SALTS = 64
@@ -264,6 +265,44 @@ def shop_co_visits(distinct: DataFrame) -> DataFrame:
     )
 
 
+def double_counted_dwell(visits: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
+    """Per pair of shops, the time for which a device counts as staying in both.
+
+    Visits are cut at the borders of time slices and meet per device and slice, so a
+    device that is always seen is spread over its slices. A group holds the visits of
+    one device in one hour: a few for each shop.
+    """
+    slices = F.sequence(time_slice("start_ts", slice_ms), time_slice("end_ts", slice_ms))
+    from_ms = F.col("_slice") * slice_ms
+    pieces = (
+        visits.where("end_ts > start_ts")
+        .select("mac", "shop_id", "start_ts", "end_ts", F.explode(slices).alias("_slice"))
+        .groupBy("mac", "_slice")
+        .agg(
+            F.collect_list(
+                F.struct(
+                    "shop_id",
+                    F.greatest("start_ts", from_ms).alias("start"),
+                    F.least("end_ts", from_ms + slice_ms).alias("end"),
+                )
+            ).alias("_in_slice")
+        )
+        .where(F.size("_in_slice") > 1)
+    )
+    a, b = F.col("_a"), F.col("_b")
+    overlap = F.least(a["end"], b["end"]) - F.greatest(a["start"], b["start"])
+    return (
+        pieces.select("mac", "_in_slice", F.explode("_in_slice").alias("_a"))
+        .select("mac", "_a", F.explode("_in_slice").alias("_b"))
+        .select("mac", a["shop_id"].alias("shop_a"), b["shop_id"].alias("shop_b"), overlap.alias("_ms"))
+        .where("shop_a < shop_b AND _ms > 0")
+        .groupBy("shop_a", "shop_b", "mac")
+        .agg(F.sum("_ms").alias("_ms"))
+        .groupBy("shop_a", "shop_b")
+        .agg(F.count(F.lit(1)).alias("devices"), F.sum("_ms").alias("overlap_ms"))
+    )
+
+
 def late_rate_by_shop(classified: DataFrame) -> DataFrame:
     """Per shop: distinct sightings and how many arrived late or too late."""
     return (

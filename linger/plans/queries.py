@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linger.functions.keys import norm_mac, trimmed
-from linger.operators import approx, ingest, lateness, reports, sessions, state
+from linger.operators import approx, ingest, lateness, limits, reports, sessions, state
 from linger.settings import KEYS, MS_PER_DAY, RETENTION_MS, work_dir
 from linger.sources import kvstore, offsets
 from linger.sources.tables import read_log, read_table
@@ -348,15 +348,21 @@ def lookup_stored_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     return kvstore.lookup_stored(read_table(spark, data_dir, "lookup_keys"), _kv(spark, data_dir))
 
 
+def _requested(distinct: DataFrame, requests: DataFrame) -> DataFrame:
+    """Sightings of the keys that someone asks for."""
+    return distinct.join(requests.select(*KEYS), list(KEYS), "left_semi")
+
+
 def lookup_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lookup requests answered from totals recomputed from the log."""
-    return kvstore.lookup_totals(read_table(spark, data_dir, "lookup_keys"), _totals(spark, data_dir))
+    """Lookup requests answered from totals recomputed from the log, for the requested keys alone."""
+    requests = read_table(spark, data_dir, "lookup_keys")
+    return kvstore.lookup_totals(requests, sessions.dwell_time(_requested(_distinct(spark, data_dir), requests)))
 
 
 def lookup_dwell_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup requests answered whatever the spelling of the shop or the device address."""
     requests = read_table(spark, data_dir, "lookup_keys").withColumns({"shop_id": trimmed("shop_id"), "mac": norm_mac("mac")})
-    return kvstore.lookup_totals(requests, dwell_normalized(spark, data_dir))
+    return kvstore.lookup_totals(requests, sessions.dwell_time(_requested(_distinct_normalized(spark, data_dir), requests)))
 
 
 def key_text_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -470,6 +476,16 @@ def day_close_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.day_close_growth(_valid(spark, data_dir))
 
 
+def double_counted_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of shops whose sensors overhear each other, with the dwell counted in both."""
+    return reports.double_counted_dwell(sessions.visits(_distinct_normalized(spark, data_dir)))
+
+
+def tune_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dwell, visits and discarded sightings under a range of gap limits and retentions."""
+    return limits.tune_limits(_classified(spark, data_dir))
+
+
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate delivery delay quantiles per partition."""
     return approx.arrival_delay_profile(ingest.arrival_delays(_valid(spark, data_dir)))

@@ -21,6 +21,7 @@ from linger.sources.store import VersionedStore
 from linger.sources.tables import read_log, read_table, table_path
 from linger.sources.topic import land_in_order, read_topic_files
 from linger.streaming import exactly_once, jobs
+from linger.streaming.archive import TopicArchive
 from linger.streaming.closing import ClosingSink, Footfall, Visits, all_results
 from linger.streaming.dwell_state import COMPAT_SCHEMA, UPDATE_SCHEMA
 from linger.streaming.exactly_once import start_exactly_once
@@ -145,6 +146,18 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     ).parquet(f"{root}/messages")
 
 
+def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day-by-day archive of the topic, landed by a stream that stops amid the log and resumes."""
+    root = work_dir(spark, "archive")
+    archive = TopicArchive(spark, f"{root}/messages")
+
+    def start(log: DataFrame) -> StreamingQuery:
+        return log.writeStream.foreachBatch(archive).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+
+    _stopped_and_resumed(spark, data_dir, root, start)
+    return archive.read(spark)
+
+
 def exactly_once_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-key dwell totals of the exactly-once job, run twice over the log
     (the second run finds every position consumed and changes nothing)."""
