@@ -24,8 +24,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from linger.functions.credit import credit
+from linger.operators.neighbours import add_neighbours
 from linger.operators.sessions import time_slice
 from linger.settings import GAP_MS, KEYS, RETENTION_MS, SLICE_MS
 
@@ -113,29 +115,14 @@ def find_neighbours(
     neighbour earns nothing. ``candidate`` optionally limits which rows may serve
     as neighbours (all rows still get theirs). Adds both columns to the input's.
     """
-    keys = list(keys)
-    cols = distinct.columns
-    rows = _with_border_copies(distinct, gap_ms, slice_ms)
     order = Window.partitionBy(*keys, "_slice").orderBy("ts_ms")
-    pair = F.struct(F.col("first_batch").alias("b"), F.col("ts_ms").alias("t"))
-    if candidate is not None:
-        pair = F.when(candidate, pair)
-    below = F.collect_list(pair).over(order.rangeBetween(-gap_ms, -1))
-    above = F.collect_list(pair).over(order.rangeBetween(1, gap_ms))
-    b = F.col("first_batch")
-    none = F.lit(None).cast("long")
-    # One pass over each frame: the nearest eligible time below and above.
-    prev_ts = F.aggregate(
-        below, none, lambda acc, x: F.when((x["b"] <= b) & (acc.isNull() | (x["t"] > acc)), x["t"]).otherwise(acc)
-    )
-    next_ts = F.aggregate(
-        above, none, lambda acc, x: F.when((x["b"] < b) & (acc.isNull() | (x["t"] < acc)), x["t"]).otherwise(acc)
-    )
-    return (
-        rows.select(*cols, "_own", prev_ts.alias("prev_ts"), next_ts.alias("next_ts"))
-        .where("_own")
-        .drop("_own")
+    serves = F.lit(True) if candidate is None else F.coalesce(candidate, F.lit(False))
+    # The window sorts the rows by slice and time, and they are passed on in this order.
+    rows = _with_border_copies(distinct, gap_ms, slice_ms).select(
+        *distinct.columns, (F.row_number().over(order) == 1).alias("_first"), serves.alias("_serves"), "_own"
     )
+    found = StructType([*distinct.schema, StructField("prev_ts", LongType()), StructField("next_ts", LongType())])
+    return rows.mapInArrow(add_neighbours(gap_ms), found)
 
 
 def insert_credit(ts: Column, prev: Column, nxt: Column, gap_ms: int = GAP_MS) -> Column:
