@@ -3,7 +3,8 @@
 Every ten consecutive words of an item are one search string. As the search moves
 through a document it looks at the last two words of the current position: a shift
 table says how many words can be skipped because no string has this pair nearer to
-its end, and where a string may end, the pair's bucket is compared word by word.
+its end, and where a string may end, its hash selects the bucket that is compared word by
+word.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,43 +30,86 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().translate(_BORDERS).split()
 
 
+class Windows:
+    """Search table for all windows of one length, given as rows of word numbers and their items."""
+
+    def __init__(self, words: np.ndarray, items: np.ndarray):
+        self.size = words.shape[1]
+        self.block = min(2, self.size)
+        # Equal windows of one item are kept once; then all are sorted into buckets by hash.
+        unique = np.unique(np.column_stack([words, items]), axis=0)
+        hashes = self._hash(unique[:, :-1])
+        order = np.argsort(hashes, kind="stable")
+        self.buckets, self.words, self.items = hashes[order], unique[order, :-1], unique[order, -1]
+        # Several slots for each window, so that few pairs of other words share one of its own.
+        slots = 1 << int(4 * len(unique)).bit_length()
+        self.shifts = np.full(slots, self.size - self.block + 1, np.uint8)
+        for end in range(self.block, self.size + 1):
+            # Ends come in ascending order: the smallest shift of a slot is written last.
+            self.shifts[self._slot(self.words[:, end - self.block : end], slots)] = self.size - end
+
+    @staticmethod
+    def _hash(rows: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(rows), np.uint64)
+        for column in rows.T:
+            found = (found ^ column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            found ^= found >> np.uint64(32)
+        return found
+
+    def _slot(self, pairs: np.ndarray, slots: int) -> np.ndarray:
+        return (self._hash(pairs) & np.uint64(slots - 1)).astype(np.int64)
+
+    def find(self, text: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each place in the text where a window occurs, with the items that have it."""
+        if len(text) < self.size:
+            return
+        every = np.lib.stride_tricks.sliding_window_view
+        steps = self.shifts[self._slot(every(text, self.block), len(self.shifts))].tolist()
+        ends, end = [], self.size
+        while end <= len(text):
+            step = steps[end - self.block]
+            if not step:
+                ends.append(end)
+            end += step or 1
+        if not ends:
+            return
+        starts = np.array(ends) - self.size
+        found = every(text, self.size)[starts]
+        hashes = self._hash(found)
+        low, high = (np.searchsorted(self.buckets, hashes, side) for side in ("left", "right"))
+        for n in np.flatnonzero(low < high):
+            bucket = slice(low[n], high[n])
+            same = (self.words[bucket] == found[n]).all(axis=1)
+            if same.any():
+                yield int(starts[n]), self.items[bucket][same]
+
+
 class PassageSearch:
-    """Search tables for the windows of benchmark items, one per window length."""
+    """Search tables for the windows of benchmark items, one per window length.
+
+    Words are numbered, so that a window is a row of small numbers.
+    """
 
     def __init__(self, items: list[tuple[str, str]], window: int = WINDOW_WORDS):
-        by_length: dict[int, dict[tuple, set[str]]] = defaultdict(lambda: defaultdict(set))
-        for item_id, text in items:
-            words = words_of(text)
-            size = min(window, len(words))
-            for i in range(len(words) - size + 1 if words else 0):
-                by_length[size][tuple(words[i : i + size])].add(item_id)
-        self.tables = []
-        for size, windows in by_length.items():
-            block = min(2, size)
-            shift: dict[tuple, int] = {}
-            buckets: dict[tuple, dict[tuple, set[str]]] = defaultdict(dict)
-            for found, ids in windows.items():
-                buckets[found[-block:]][found] = ids
-                for end in range(block, size + 1):
-                    pair = found[end - block : end]
-                    shift[pair] = min(size - end, shift.get(pair, size))
-            self.tables.append((size, block, shift, dict(buckets)))
+        self.items = [item_id for item_id, _ in items]
+        # Number 0 is left for words that no item has.
+        self.numbers: dict[bytes, int] = {}
+        by_length: dict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+        for item, (_, text) in enumerate(items):
+            words = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)], np.int32)
+            if len(words):
+                rows = np.lib.stride_tricks.sliding_window_view(words, min(window, len(words)))
+                by_length[rows.shape[1]].append((rows, np.full(len(rows), item, np.int32)))
+        self.tables = [Windows(*(np.concatenate(c) for c in zip(*parts))) for parts in by_length.values()]
 
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Word ranges (start, end) of all occurrences, and the items they come from."""
+        text = np.array([self.numbers.get(w, 0) for w in words], np.int32)
         spans, items = [], set()
-        for size, block, shift, buckets in self.tables:
-            end, skip = size, size - block + 1
-            while end <= len(words):
-                pair = tuple(words[end - block : end])
-                step = shift.get(pair, skip)
-                if not step:
-                    ids = buckets[pair].get(tuple(words[end - size : end]))
-                    if ids:
-                        spans.append((end - size, end))
-                        items |= ids
-                    step = 1
-                end += step
+        for table in self.tables:
+            for start, found in table.find(text):
+                spans.append((start, start + table.size))
+                items.update(self.items[i] for i in found.tolist())
         return spans, items
 
 

@@ -218,3 +218,21 @@ def test_piece_counts_match_greedy_splitting(spark):
     for i, text in enumerate(texts()):
         words = whole.pre_tokenizer.pre_tokenize_str(whole.normalizer.normalize_str(text or ""))
         assert got[i]["n_words"] == len(words) <= got[i]["n_pieces"] + (not words)
+
+
+def test_search_tables_find_what_a_plain_scan_finds():
+    rng = random.Random(3)
+    for _ in range(200):
+        # Few words, so that windows repeat, overlap and share their hash slots.
+        items = [(str(i), " ".join(rng.choices("abc", k=rng.randint(0, 7)))) for i in range(4)]
+        words = decontaminate.words_of(" ".join(rng.choices("abcd", k=rng.randint(0, 30))))
+        spans, ids = set(), set()
+        for item, text in items:
+            own = decontaminate.words_of(text)
+            size = min(4, len(own))
+            windows = [own[k : k + size] for k in range(len(own) - size + 1)] if own else []
+            places = {(at, at + size) for at in range(len(words) - size + 1) if words[at : at + size] in windows}
+            spans |= places
+            ids |= {item} if places else set()
+        found = decontaminate.PassageSearch(items, 4).find(words)
+        assert set(found[0]) == spans and found[1] == ids
