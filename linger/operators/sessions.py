@@ -6,11 +6,11 @@ the lengths of the key's visits: maximal runs of sightings with no gap over the
 limit. Arrival order, batching and repeated rows do not change it.
 
 Skew: one device may be seen all day, so no operator here puts all of a key's
-sightings into one task. Sightings are first reduced to distinct
-``(key, ts_ms)`` with a map-side partial aggregate, then split into time slices
-of ``SLICE_MS``. Windows run per (key, slice); only one small row per run or per
-slice crosses slices, in a second window per key whose size is bounded by the
-key's time span, not by its number of rows.
+sightings into one task. Repeats collapse in a map-side partial aggregate, and a
+key's distinct times are split into time slices of ``SLICE_MS``, which are worked
+on independently. Only one small row per run or per slice crosses slices, in a
+window per key whose size is bounded by the key's time span, not by its number
+of rows.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linger.functions.credit import credit
+from linger.functions.credit import credit, visit_array
 from linger.settings import GAP_MS, KEYS, SLICE_MS
 
 
@@ -74,8 +74,19 @@ def sighting_gaps(
     )
 
 
+def slice_times(sightings: DataFrame, keys: Sequence[str] = KEYS, slice_ms: int = SLICE_MS) -> DataFrame:
+    """Per key and time slice (``_slice``) its distinct sighting times, ascending, as the array ``_times``.
+
+    Repeats collapse on the map side, so an array holds each second of its slice at
+    most once however often it was reported.
+    """
+    return sightings.groupBy(*keys, time_slice("ts_ms", slice_ms).alias("_slice")).agg(
+        F.sort_array(F.collect_set("ts_ms")).alias("_times")
+    )
+
+
 def visits(
-    distinct: DataFrame,
+    sightings: DataFrame,
     keys: Sequence[str] = KEYS,
     gap_ms: int = GAP_MS,
     slice_ms: int = SLICE_MS,
@@ -84,23 +95,12 @@ def visits(
 
     Columns: keys, ``start_ts``, ``end_ts``, ``duration_ms`` (``end - start``, 0
     for a single sighting) and ``sightings`` (distinct times in the visit).
-    Durations per key sum to the dwell total.
+    Durations per key sum to the dwell total. Repeated sightings count once, so
+    raw sightings may be given; they are shuffled once, by key and time slice.
     """
     keys = list(keys)
-    rows = distinct.select(*keys, "ts_ms", time_slice("ts_ms", slice_ms).alias("_slice"))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("ts_ms")
-    step = F.col("ts_ms") - F.lag("ts_ms").over(in_slice)
-    starts = F.when(step.isNull() | (step > gap_ms), 1).otherwise(0)
-    running = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = (
-        rows.withColumn("_starts", starts)
-        .withColumn("_run", F.sum("_starts").over(running))
-        .groupBy(*keys, "_slice", "_run")
-        .agg(
-            F.min("ts_ms").alias("_start"),
-            F.max("ts_ms").alias("_end"),
-            F.count(F.lit(1)).alias("_n"),
-        )
+    runs = slice_times(sightings, keys, slice_ms).select(
+        *keys, F.inline(visit_array("_times", gap_ms)).alias("_start", "_end", "_n")
     )
     # Runs cut only by a slice border join up again here; one row per run.
     per_key = Window.partitionBy(*keys).orderBy("_start")
@@ -129,7 +129,7 @@ def visits(
 
 
 def dwell_time(
-    distinct: DataFrame,
+    sightings: DataFrame,
     keys: Sequence[str] = KEYS,
     gap_ms: int = GAP_MS,
     slice_ms: int = SLICE_MS,
@@ -137,14 +137,14 @@ def dwell_time(
     """Total dwell per key: the sum of its visit lengths (0 for a single sighting)."""
     keys = list(keys)
     return (
-        visits(distinct, keys, gap_ms, slice_ms)
+        visits(sightings, keys, gap_ms, slice_ms)
         .groupBy(*keys)
         .agg(F.sum("duration_ms").alias("dwell_ms"))
     )
 
 
 def dwell_summary(
-    distinct: DataFrame,
+    sightings: DataFrame,
     keys: Sequence[str] = KEYS,
     gap_ms: int = GAP_MS,
     slice_ms: int = SLICE_MS,
@@ -152,7 +152,7 @@ def dwell_summary(
     """Per key: first and newest sighting, distinct sightings, visits and dwell."""
     keys = list(keys)
     return (
-        visits(distinct, keys, gap_ms, slice_ms)
+        visits(sightings, keys, gap_ms, slice_ms)
         .groupBy(*keys)
         .agg(
             F.min("start_ts").alias("first_ts"),
@@ -165,7 +165,7 @@ def dwell_summary(
 
 
 def collect_timeline(
-    distinct: DataFrame, keys: Sequence[str] = KEYS, slice_ms: int = SLICE_MS
+    sightings: DataFrame, keys: Sequence[str] = KEYS, slice_ms: int = SLICE_MS
 ) -> DataFrame:
     """Each key's distinct sighting times as one ascending array, complete.
 
@@ -173,12 +173,9 @@ def collect_timeline(
     sorted slice arrays of a key in slice order.
     """
     keys = list(keys)
-    per_slice = distinct.groupBy(*keys, time_slice("ts_ms", slice_ms).alias("_slice")).agg(
-        F.array_sort(F.collect_list("ts_ms")).alias("_part")
-    )
-    ordered = F.array_sort(F.collect_list(F.struct("_slice", "_part")))
-    return per_slice.groupBy(*keys).agg(
-        F.flatten(F.transform(ordered, lambda s: s["_part"])).alias("timeline")
+    ordered = F.array_sort(F.collect_list(F.struct("_slice", "_times")))
+    return slice_times(sightings, keys, slice_ms).groupBy(*keys).agg(
+        F.flatten(F.transform(ordered, lambda s: s["_times"])).alias("timeline")
     )
 
 
@@ -195,4 +192,4 @@ def dwell_between(
     counted: a daily report or a partial backfill.
     """
     window = valid.where((F.col("ts_ms") >= from_ms) & (F.col("ts_ms") < to_ms))
-    return dwell_time(distinct_sightings(window, keys), keys, gap_ms)
+    return dwell_time(window, keys, gap_ms)

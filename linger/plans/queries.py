@@ -100,7 +100,7 @@ def mac_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total time each device spent in each shop."""
-    return sessions.dwell_time(_distinct(spark, data_dir))
+    return sessions.dwell_time(_valid(spark, data_dir))
 
 
 def dedupe_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,17 +115,17 @@ def sighting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's visits to each shop."""
-    return sessions.visits(_distinct(spark, data_dir))
+    return sessions.visits(_valid(spark, data_dir))
 
 
 def collect_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's sighting times as one ascending list."""
-    return sessions.collect_timeline(_distinct(spark, data_dir))
+    return sessions.collect_timeline(_valid(spark, data_dir))
 
 
 def dwell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's first and newest sighting, counts and total."""
-    return sessions.dwell_summary(_distinct(spark, data_dir))
+    return sessions.dwell_summary(_valid(spark, data_dir))
 
 
 def dwell_for_day(
@@ -138,25 +138,26 @@ def dwell_for_day(
     return sessions.dwell_between(_valid(spark, data_dir), from_ms, from_ms + MS_PER_DAY)
 
 
-def _distinct_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct sightings after merging spellings of one device address."""
-    valid = _valid(spark, data_dir).select(
-        trimmed("shop_id").alias("shop_id"), norm_mac("mac").alias("mac"), "ts_ms", "batch_id"
-    )
-    return sessions.distinct_sightings(valid)
+def _one_spelling(sightings: DataFrame) -> DataFrame:
+    """Sightings with all spellings of a shop or a device address merged."""
+    return sightings.withColumns({"shop_id": trimmed("shop_id"), "mac": norm_mac("mac")})
+
+
+def _normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _one_spelling(_valid(spark, data_dir).select(*KEYS, "ts_ms", "batch_id"))
 
 
 def dwell_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dwell per shop and device after merging spellings of one device address."""
-    return sessions.dwell_time(_distinct_normalized(spark, data_dir))
+    return sessions.dwell_time(_normalized(spark, data_dir))
 
 
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.visits(_distinct(spark, data_dir))
+    return sessions.visits(_valid(spark, data_dir))
 
 
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.dwell_time(_distinct(spark, data_dir))
+    return sessions.dwell_time(_valid(spark, data_dir))
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +270,7 @@ def fold_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored histories with every new sighting added, crediting no time."""
-    return state.merge_history(_state(spark, data_dir), _distinct(spark, data_dir))
+    return state.merge_history(_state(spark, data_dir), _valid(spark, data_dir))
 
 
 def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,8 +362,10 @@ def lookup_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_dwell_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup requests answered whatever the spelling of the shop or the device address."""
-    requests = read_table(spark, data_dir, "lookup_keys").withColumns({"shop_id": trimmed("shop_id"), "mac": norm_mac("mac")})
-    return kvstore.lookup_totals(requests, sessions.dwell_time(_requested(_distinct_normalized(spark, data_dir), requests)))
+    requests = _one_spelling(read_table(spark, data_dir, "lookup_keys"))
+    return kvstore.lookup_totals(
+        requests, sessions.dwell_time(_requested(sessions.distinct_sightings(_normalized(spark, data_dir)), requests))
+    )
 
 
 def key_text_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,7 +464,7 @@ def shop_co_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visitor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily visitors, visits and dwell per shop, per city and overall, without fixtures."""
-    merged = sessions.visits(_distinct_normalized(spark, data_dir))
+    merged = sessions.visits(_normalized(spark, data_dir))
     return reports.visitor_report(merged, read_table(spark, data_dir, "shops"))
 
 
@@ -478,7 +481,7 @@ def day_close_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_counted_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of shops whose sensors overhear each other, with the dwell counted in both."""
-    return reports.double_counted_dwell(sessions.visits(_distinct_normalized(spark, data_dir)))
+    return reports.double_counted_dwell(sessions.visits(_normalized(spark, data_dir)))
 
 
 def tune_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -508,15 +511,14 @@ def spelling_dwell_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     Spellings of one device split its visits, so the raw totals undercount;
     ``gap_ms`` is what merging recovers.
     """
-    valid = pinned(spark, _valid(spark, data_dir).select(*KEYS, "ts_ms", "batch_id"))
-    raw = sessions.dwell_time(sessions.distinct_sightings(valid)).select(
+    valid = pinned(spark, _valid(spark, data_dir).select(*KEYS, "ts_ms"))
+    raw = sessions.dwell_time(valid).select(
         trimmed("shop_id").alias("shop_id"), norm_mac("mac").alias("mac"), "dwell_ms"
     )
     split = raw.groupBy("shop_id", "mac").agg(
         F.count(F.lit(1)).alias("spellings"), F.sum("dwell_ms").alias("split_ms")
     ).where(F.col("spellings") > 1)
-    normal = valid.select(trimmed("shop_id").alias("shop_id"), norm_mac("mac").alias("mac"), "ts_ms", "batch_id")
-    merged = sessions.dwell_time(sessions.distinct_sightings(normal)).withColumnRenamed("dwell_ms", "merged_ms")
+    merged = sessions.dwell_time(_one_spelling(valid)).withColumnRenamed("dwell_ms", "merged_ms")
     return split.join(merged, ["shop_id", "mac"]).select(
         "shop_id",
         "mac",

@@ -86,7 +86,7 @@ class ExactlyOnceDwell:
                 return frame
 
             known = hold(store.read_keyed("state", ADVANCING_STATE_SCHEMA, KEYS, only=touched))
-            state = hold(advance_state(known, new, KEYS, self.gap_ms, self.retention_ms, hold=hold))
+            state = hold(advance_state(known, new, KEYS, self.gap_ms, self.retention_ms))
             ends = parsed.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
             moved = positions.unionByName(ends).groupBy("partition").agg(
                 F.max("next_offset").alias("next_offset")
