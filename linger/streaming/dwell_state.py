@@ -1,40 +1,26 @@
-"""Per-key dwell state for the live stream.
-
-For each (shop, device) the state keeps:
-
-* ``visits``: the key's mark ``max_ts``, the running ``too_late`` count, the
-  summed length ``closed_ms`` of visits that can no longer change, and the open
-  visits as two arrays ``starts`` / ``ends``. A sighting inside a visit changes
-  nothing, so visits replace points; the total is ``closed_ms`` plus the
-  lengths of the open visits.
-* ``seen``: every sighting time already taken in, as a map in the state store
-  from the UTC hour to that hour's sorted times. Only the hours a micro-batch
-  touches are read and written, so a device seen for months costs lookups, not
-  memory, and an entry never holds more than one hour of times. It makes first
-  arrival exact: a repeat, a replay or a second sensor's copy never counts
-  twice.
-
-Rows of one micro-batch are taken in order of their arrival batch
-(``batch_id``); each batch's sightings are judged against the mark left by the
-batches before it, so grouping several arrival batches into one micro-batch
-gives the same result as one micro-batch each.
-
-A visit whose end lies more than retention + gap behind the mark can never
-grow again (a sighting that far back is too late), so it moves into
-``closed_ms`` and leaves the state: the open part stays bounded by the
-retention window.
+"""Per-key rules of the dwell streams, and the pass that applies them.
+
+A rule takes a key's state and the sighting times that one arrival batch brought, and
+gives the state after it. :func:`fold_keys` applies a rule to all keys of a partition
+in one pass over sorted rows, each key's stored state first. No call is made per key,
+so many small keys cost no more than their rows.
+
+Rows of one micro-batch are taken in order of their arrival batch (``batch_id``); each
+batch's sightings are judged against the mark left by the batches before it, so grouping
+several arrival batches into one micro-batch gives the same result as one micro-batch each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import sys
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from linger.settings import GAP_MS, RETENTION_MS
 
@@ -42,148 +28,80 @@ from linger.settings import GAP_MS, RETENTION_MS
 # not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_HOUR_MS = 3_600_000
 UPDATE_SCHEMA = (
     "batch_id bigint, shop_id string, mac string, dwell_ms bigint, max_ts bigint, too_late bigint"
 )
-_VISITS_SCHEMA = (
-    "max_ts bigint, closed_ms bigint, too_late bigint, starts array<bigint>, ends array<bigint>"
-)
-
-
-def merge_visits(starts: np.ndarray, ends: np.ndarray, gap_ms: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge intervals whose distance is at most ``gap_ms``; returns sorted starts and ends."""
-    if len(starts) == 0:
-        return starts, ends
-    order = np.argsort(starts, kind="stable")
-    s, e = starts[order], ends[order]
-    reach = np.maximum.accumulate(e)
-    new = np.empty(len(s), dtype=bool)
-    new[0] = True
-    new[1:] = s[1:] - reach[:-1] > gap_ms
-    firsts = np.flatnonzero(new)
-    return s[firsts], np.maximum.reduceat(e, firsts)
-
-
-class DwellProcessor(StatefulProcessor):
-    """Keeps a corrected dwell total per key and emits it after every arrival
-    batch that brought the key a new sighting.
-
-    ``retention_ms=None`` accepts sightings however late they arrive.
+COMPAT_SCHEMA = "batch_id bigint, shop_id string, mac string, dwell_ms bigint, max_ts bigint, entries bigint"
+# The figures of a change feed, which lead every rule's state.
+_FIGURES = 3
+_ROWS_OUT = 10_000
+
+
+def add_time(starts: list[int], ends: list[int], t: int, gap_ms: int) -> int:
+    """Add a sighting to a key's visits, two ascending lists; returns by how much their total length grows."""
+    i = bisect_right(starts, t)
+    before = i > 0 and t - ends[i - 1] <= gap_ms
+    after = i < len(starts) and starts[i] - t <= gap_ms
+    if before and t <= ends[i - 1]:
+        return 0
+    if before and after:
+        gained = starts[i] - ends[i - 1]
+        ends[i - 1] = ends[i]
+        del starts[i], ends[i]
+    elif before:
+        gained = t - ends[i - 1]
+        ends[i - 1] = t
+    elif after:
+        gained = starts[i] - t
+        starts[i] = t
+    else:
+        gained = 0
+        starts.insert(i, t)
+        ends.insert(i, t)
+    return gained
+
+
+class DwellRule:
+    """A corrected dwell total per key, from sightings that were never taken in before.
+
+    The state holds the total, the key's mark ``max_ts``, the ``too_late`` count and the
+    visits that can still change. A visit whose end lies more than retention + gap behind
+    the mark can't grow again (a sighting that far back is too late) and is dropped, so the
+    state stays bounded by the retention window. ``retention_ms=None`` accepts sightings
+    however late they arrive.
     """
 
+    state = "dwell_ms bigint, max_ts bigint, too_late bigint, starts array<bigint>, ends array<bigint>"
+    updates = UPDATE_SCHEMA
+
     def __init__(self, gap_ms: int = GAP_MS, retention_ms: int | None = RETENTION_MS) -> None:
         self.gap_ms = gap_ms
         self.retention_ms = retention_ms
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.visits = handle.getValueState("visits", _VISITS_SCHEMA)
-        self.seen = handle.getMapState("seen", "hour bigint", "times array<bigint>")
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        """Take over a key's stored history, total and mark."""
-        row = initialState.iloc[0]
-        times = np.unique(np.asarray(row["history"], dtype=np.int64))
-        starts, ends = merge_visits(times, times, self.gap_ms)
-        closed = int(row["dwell_ms"]) - int((ends - starts).sum())
-        self.visits.update((int(row["max_ts"]), closed, 0, starts.tolist(), ends.tolist()))
-        hours = times // _HOUR_MS
-        for hour in np.unique(hours).tolist():
-            self.seen.updateValue((hour,), (times[hours == hour].tolist(),))
-
-    def _new_sightings(self, rows: Iterator[pd.DataFrame], known: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct times never taken in before, with their first batch, in
-        arrival order (batch, then time)."""
-        parts = list(rows)
-        ts = np.concatenate([p["ts_ms"].to_numpy(dtype=np.int64) for p in parts])
-        batch = np.concatenate([p["batch_id"].to_numpy(dtype=np.int64) for p in parts])
-        order = np.lexsort((batch, ts))
-        ts, batch = ts[order], batch[order]
-        first = np.ones(len(ts), dtype=bool)
-        first[1:] = ts[1:] != ts[:-1]
-        ts, batch = ts[first], batch[first]
-        hours = ts // _HOUR_MS
-        keep = np.ones(len(ts), dtype=bool)
-        cuts = np.flatnonzero(np.diff(hours)) + 1
-        starts = np.concatenate([[0], cuts])
-        for lo, hr, part in zip(starts.tolist(), hours[starts].tolist(), np.split(ts, cuts)):
-            old = self.seen.getValue((hr,)) if known else None
-            if old is not None:
-                prior = np.asarray(old[0], dtype=np.int64)
-                fresh = ~np.isin(part, prior)
-                keep[lo : lo + len(part)] = fresh
-                if not fresh.any():
-                    continue
-                merged = np.union1d(prior, part)
-            else:
-                merged = part
-            self.seen.updateValue((hr,), (merged.tolist(),))
-        ts, batch = ts[keep], batch[keep]
-        order = np.lexsort((ts, batch))
-        return ts[order], batch[order]
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        stored = self.visits.get()
-        known = stored is not None
-        ts_all, batches = self._new_sightings(rows, known)
-        if len(ts_all) == 0:
-            return
-        if known:
-            max_ts, closed, too_late, starts, ends = stored
-            starts = np.asarray(starts, dtype=np.int64)
-            ends = np.asarray(ends, dtype=np.int64)
-        else:
-            max_ts, closed, too_late = 0, 0, 0
-            starts = ends = np.empty(0, dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(batches)) + 1
-        n = len(cuts) + 1
-        out_batch = np.empty(n, dtype=np.int64)
-        out_dwell = np.empty(n, dtype=np.int64)
-        out_max = np.empty(n, dtype=np.int64)
-        out_late = np.empty(n, dtype=np.int64)
-        for i, (chunk_ts, chunk_b) in enumerate(zip(np.split(ts_all, cuts), np.split(batches, cuts))):
-            if self.retention_ms is not None and max_ts > 0:
-                late = chunk_ts < max_ts - self.retention_ms
-                too_late += int(late.sum())
-                chunk_ts = chunk_ts[~late]
-            if len(chunk_ts):
-                starts, ends = merge_visits(
-                    np.concatenate([starts, chunk_ts]), np.concatenate([ends, chunk_ts]), self.gap_ms
-                )
-                max_ts = max(max_ts, int(chunk_ts[-1]))
-            out_batch[i] = chunk_b[0]
-            out_dwell[i] = closed + int((ends - starts).sum())
-            out_max[i] = max_ts
-            out_late[i] = too_late
-        if self.retention_ms is not None and len(starts):
-            done = ends < max_ts - self.retention_ms - self.gap_ms
-            closed += int((ends[done] - starts[done]).sum())
-            starts, ends = starts[~done], ends[~done]
-        self.visits.update((max_ts, closed, too_late, starts.tolist(), ends.tolist()))
-        yield pd.DataFrame(
-            {
-                "batch_id": out_batch,
-                "shop_id": np.full(n, key[0], dtype=object),
-                "mac": np.full(n, key[1], dtype=object),
-                "dwell_ms": out_dwell,
-                "max_ts": out_max,
-                "too_late": out_late,
-            }
-        )
-
-    def close(self) -> None:
-        pass
-
-
-COMPAT_SCHEMA = "batch_id bigint, shop_id string, mac string, dwell_ms bigint, max_ts bigint, entries bigint"
-_HISTORY_SCHEMA = "history array<bigint>, inserts int, dwell_ms bigint, max_ts bigint"
+    def empty(self) -> tuple:
+        return 0, 0, 0, [], []
+
+    def step(self, state: tuple, times: list[int]) -> tuple:
+        """The state after one arrival batch with these times, ascending."""
+        dwell, mark, too_late, starts, ends = state
+        if self.retention_ms is not None and mark > 0:
+            late = bisect_left(times, mark - self.retention_ms)
+            too_late += late
+            times = times[late:]
+        for t in times:
+            dwell += add_time(starts, ends, t, self.gap_ms)
+        mark = max([mark, *times[-1:]])
+        if self.retention_ms is not None:
+            done = bisect_left(ends, mark - self.retention_ms - self.gap_ms)
+            del starts[:done], ends[:done]
+        return dwell, mark, too_late, starts, ends
 
 
 # New on-time sightings after which a key's expired history is swept.
 SWEEP_EVERY = 10
 
 
-def late_credit(late: np.ndarray, history: np.ndarray, gap_ms: int) -> int:
+def late_credit(late: list[int], history: list[int], gap_ms: int) -> int:
     """What late sightings, ascending and new to the history, add to the total.
 
     A late sighting's neighbours are the next later time of the history and the
@@ -191,64 +109,96 @@ def late_credit(late: np.ndarray, history: np.ndarray, gap_ms: int) -> int:
     both that are below the limit, unless they lie closer together than the limit:
     that time was counted already.
     """
-    never = np.iinfo(np.int64).min // 2
-    at = np.searchsorted(history, late)
-    before = np.maximum(np.r_[never, history][at], np.r_[never, late][:-1])
-    after = history[at]
-    gaps = np.stack([late - before, after - late])
-    return int(np.where((gaps < gap_ms) & (after - before >= gap_ms), gaps, 0).sum())
-
-
-def compat_batch(state: tuple, times: np.ndarray, gap_ms: int, retention_ms: int) -> tuple:
-    """A key's state (history, inserts, dwell_ms, max_ts) after one arrival batch,
-    under the compatibility semantics."""
-    history, inserts, dwell, mark = state
-    history, times = np.asarray(history, np.int64), np.unique(times)
-    on_time = times[(times >= mark) & (times > 0)]
-    chain = np.diff(np.union1d(on_time, [mark]) if mark > 0 else on_time)
-    dwell += int(chain[chain <= gap_ms].sum())
-    if mark > 0:
-        late = np.setdiff1d(times[times < mark], history)
-        dwell += late_credit(late, history, gap_ms)
-        history = np.union1d(history, late)
-    new = np.setdiff1d(on_time, history)
-    history = np.union1d(history, new)
-    # A sweep drops what is expired at its own newest sighting; the last one decides.
-    swept = (inserts + len(new)) // SWEEP_EVERY * SWEEP_EVERY - inserts
-    if swept > 0:
-        history = history[history >= new[swept - 1] - retention_ms]
-    return history, (inserts + len(new)) % SWEEP_EVERY, dwell, int(max([mark, *new[-1:]]))
-
-
-class CompatDwellProcessor(StatefulProcessor):
+    credit, last = 0, None
+    for t in late:
+        at = bisect_left(history, t)
+        after = history[at]
+        before = max((x for x in (history[at - 1] if at else None, last) if x is not None), default=None)
+        if before is None or after - before >= gap_ms:
+            credit += sum(gap for gap in (after - t, gap_ms if before is None else t - before) if gap < gap_ms)
+        last = t
+    return credit
+
+
+class CompatRule:
     """Per-key totals under the compatibility semantics: a strict limit on late paths, double counting of a split
     gap of exactly the limit, sweep-dependent expiry and late epoch rows."""
 
+    state = "dwell_ms bigint, max_ts bigint, entries bigint, inserts bigint, history array<bigint>"
+    updates = COMPAT_SCHEMA
+
     def __init__(self, gap_ms: int = GAP_MS, retention_ms: int = RETENTION_MS) -> None:
         self.gap_ms = gap_ms
         self.retention_ms = retention_ms
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("history", _HISTORY_SCHEMA)
+    def empty(self) -> tuple:
+        return 0, 0, 0, 0, []
+
+    def step(self, state: tuple, times: list[int]) -> tuple:
+        """The state after one arrival batch with these times, ascending."""
+        dwell, mark, _, inserts, history = state
+        # The mark is the history's newest time.
+        new = times[bisect_right(times, max(mark, 0)) :]
+        chain = [mark, *new] if mark > 0 else new
+        dwell += sum(gap for gap in (b - a for a, b in zip(chain, chain[1:])) if gap <= self.gap_ms)
+        if mark > 0 and times[0] < mark:
+            late = []
+            for t in times[: bisect_left(times, mark)]:
+                if history[bisect_left(history, t)] != t:
+                    late.append(t)
+            dwell += late_credit(late, history, self.gap_ms)
+            for t in late:
+                history.insert(bisect_left(history, t), t)
+        history += new
+        # A sweep drops what is expired at its own newest sighting; the last one decides.
+        swept = (inserts + len(new)) // SWEEP_EVERY * SWEEP_EVERY - inserts
+        if swept > 0:
+            del history[: bisect_left(history, new[swept - 1] - self.retention_ms)]
+        return dwell, max([mark, *new[-1:]]), len(history), (inserts + len(new)) % SWEEP_EVERY, history
+
+
+def _values(column: pa.Array) -> list:
+    """The column as Python values; ``to_pylist`` is slow and needed for mixed and nested ones only."""
+    if column.null_count == len(column):
+        return [None] * len(column)
+    if column.null_count or pa.types.is_nested(column.type):
+        return column.to_pylist()
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+def fold_keys(rule: DwellRule | CompatRule, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A pass over rows ``(shop_id, mac, batch_id, ts_ms, *state)`` sorted by key, batch and time.
+
+    A key's stored state comes first, as a row without a time. Gives the key's figures after
+    each arrival batch, in the columns of ``schema``: key, batch and state. Only the key's last
+    row holds the rest of the state.
+    """
+
+    def changes(rows: Iterator[tuple]) -> Iterator[tuple]:
+        rest = (None,) * (len(schema) - 3 - _FIGURES)
+        for key, of_key in groupby(rows, itemgetter(0, 1)):
+            state, last = rule.empty(), None
+            for batch, part in groupby(of_key, itemgetter(2)):
+                times = [row[3:] for row in part]
+                if times[0][0] is None:
+                    state = times[0][1:]
+                    continue
+                if last is not None:
+                    yield (*key, last, *state[:_FIGURES], *rest)
+                state, last = rule.step(state, [t[0] for t in times]), batch
+            yield (*key, last, *state)
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(rows), ignore_index=True).sort_values(["batch_id", "ts_ms"])
-        state = self.state.get() if self.state.exists() else ([], 0, 0, 0)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
-        for batch, part in frame.groupby("batch_id", sort=True):
-            state = compat_batch(state, part["ts_ms"].to_numpy(np.int64), self.gap_ms, self.retention_ms)
-            out.append((int(batch), state[2], state[3], len(state[0])))
-        self.state.update((np.asarray(state[0]).tolist(), *state[1:]))
-        yield pd.DataFrame(
-            {
-                "batch_id": [o[0] for o in out],
-                "shop_id": [key[0]] * len(out),
-                "mac": [key[1]] * len(out),
-                "dwell_ms": [o[1] for o in out],
-                "max_ts": [o[2] for o in out],
-                "entries": [o[3] for o in out],
-            }
-        )
-
-    def close(self) -> None:
-        pass
+        for row in changes(row for b in batches for row in zip(*map(_values, b.columns))):
+            out.append(row)
+            if len(out) == _ROWS_OUT:
+                yield table(out)
+                out = []
+        if out:
+            yield table(out)
+
+    return run
