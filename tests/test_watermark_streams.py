@@ -15,7 +15,7 @@ from linger.sources.store import VersionedStore
 from linger.sources.tables import LOG_SCHEMA
 from linger.sources.topic import read_topic_files
 from linger.streaming import jobs
-from linger.streaming.closing import ClosingSink, Footfall, Visits, all_results, closed_results
+from linger.streaming.closing import ClosingSink, Footfall, KeyVisits, Visits, all_results, closed_results
 from tests.cases import BASE, message
 from tests.test_cases import ARROW_SCHEMA
 
@@ -135,3 +135,21 @@ def test_one_watermark_per_key(spark, tmp_path):
     assert _rows_of(closed.unionByName(jobs.open_visits(spark, f"{root}/ck")), want.columns) == _rows_of(want, want.columns)
     # Only the first device went on for over four hours in the first shop.
     assert {(r["shop_id"], r["mac"]) for r in closed.collect()} == {("s1", "aa:00:00:00:00:01")}
+
+
+def test_one_watermark_per_key_kept_as_tables(spark, tmp_path):
+    log = _files(spark, str(tmp_path / "log"))
+    root = work_dir(spark, "key-visit-tables")
+    arrivals = lateness.classify_arrivals(sessions.distinct_sightings(ingest.valid_sightings(ingest.parse_sightings(log))))
+    want = sessions.visits(arrivals.where("arrival <> 'too_late'"))
+    step = KeyVisits(VersionedStore(spark, f"{root}/store"))
+    # The second run lost the checkpoint and reads everything again, in one micro-batch.
+    for checkpoint, files in (("first", 1), ("second", None)):
+        stream = read_topic_files(spark, str(tmp_path / "log"), max_files_per_trigger=files)
+        jobs.run_to_end(
+            stream.writeStream.foreachBatch(step)
+            .option("checkpointLocation", f"{root}/{checkpoint}").trigger(availableNow=True).start()
+        )
+        assert _rows_of(step.results(), want.columns) == _rows_of(want, want.columns)
+        closed = step.results().where("closed")
+        assert {(r["shop_id"], r["mac"]) for r in closed.collect()} == {("s1", "aa:00:00:00:00:01")}
