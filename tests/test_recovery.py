@@ -156,3 +156,14 @@ def test_gains_reach_a_client_and_survive_a_replay(spark, tmp_path):
         for name in os.listdir(folder):
             os.truncate(os.path.join(folder, name), 0)
     assert exactly_once.totals(store).count() == 3
+
+
+def test_log_lands_in_several_files_per_part(spark):
+    root = work_dir(spark, "landed")
+    log = spark.read.schema(LOG_SCHEMA).parquet(f"{data_dir('sf0.001')}/probe_log.parquet")
+    files = land_in_order(log, f"{root}/log", 3, file_rows=200)
+    landed = spark.read.parquet(f"{root}/log").groupBy(F.input_file_name()).agg(F.min("batch_id"), F.max("batch_id"), F.count("*"))
+    spans = {(r[1], r[2]) for r in landed.collect()}
+    assert files > 1 and landed.count() == 3 * files
+    assert sum(r[3] for r in landed.collect()) == log.count()
+    assert len(spans) >= 3
