@@ -167,3 +167,10 @@ def test_log_lands_in_several_files_per_part(spark):
     assert files > 1 and landed.count() == 3 * files
     assert sum(r[3] for r in landed.collect()) == log.count()
     assert len(spans) >= 3
+
+
+def test_only_rejected_messages_keep_their_text(spark):
+    log = spark.read.schema(LOG_SCHEMA).parquet(f"{data_dir('sf0.001')}/probe_log.parquet").where("value IS NOT NULL")
+    rows = exactly_once.decoded(log).groupBy(F.col("reject_reason").isNull().alias("accepted")).agg(F.count("value"), F.count("*"))
+    counts = {r["accepted"]: (r[1], r[2]) for r in rows.collect()}
+    assert counts[True][0] == 0 and counts[False][0] == counts[False][1] > 0
