@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import sys
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from linger.settings import GAP_MS, RETENTION_MS
@@ -34,7 +34,6 @@ UPDATE_SCHEMA = (
 COMPAT_SCHEMA = "batch_id bigint, shop_id string, mac string, dwell_ms bigint, max_ts bigint, entries bigint"
 # The figures of a change feed, which lead every rule's state.
 _FIGURES = 3
-_ROWS_OUT = 10_000
 
 
 def add_time(starts: list[int], ends: list[int], t: int, gap_ms: int) -> int:
@@ -90,8 +89,9 @@ class DwellRule:
             times = times[late:]
         for t in times:
             dwell += add_time(starts, ends, t, self.gap_ms)
-        mark = max([mark, *times[-1:]])
-        if self.retention_ms is not None:
+        if times and times[-1] > mark:
+            mark = times[-1]
+        if self.retention_ms is not None and ends and ends[0] < mark - self.retention_ms - self.gap_ms:
             done = bisect_left(ends, mark - self.retention_ms - self.gap_ms)
             del starts[:done], ends[:done]
         return dwell, mark, too_late, starts, ends
@@ -157,13 +157,13 @@ class CompatRule:
         return dwell, max([mark, *new[-1:]]), len(history), (inserts + len(new)) % SWEEP_EVERY, history
 
 
-def _values(column: pa.Array) -> list:
-    """The column as Python values; ``to_pylist`` is slow and needed for mixed and nested ones only."""
-    if column.null_count == len(column):
-        return [None] * len(column)
-    if column.null_count or pa.types.is_nested(column.type):
-        return column.to_pylist()
-    return column.to_numpy(zero_copy_only=False).tolist()
+def _begins(rows: pa.RecordBatch, columns: int) -> np.ndarray:
+    """Where a row differs from the one before it in its first so many columns; a null differs from all."""
+    begins = np.ones(rows.num_rows, bool)
+    begins[1:] = False
+    for column in rows.columns[:columns]:
+        begins[1:] |= pc.not_equal(column[1:], column[:-1]).fill_null(True).to_numpy(zero_copy_only=False)
+    return begins
 
 
 def fold_keys(rule: DwellRule | CompatRule, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -174,31 +174,41 @@ def fold_keys(rule: DwellRule | CompatRule, schema: pa.Schema) -> Callable[[Iter
     row holds the rest of the state.
     """
 
-    def changes(rows: Iterator[tuple]) -> Iterator[tuple]:
-        rest = (None,) * (len(schema) - 3 - _FIGURES)
-        for key, of_key in groupby(rows, itemgetter(0, 1)):
-            state, last = rule.empty(), None
-            for batch, part in groupby(of_key, itemgetter(2)):
-                times = [row[3:] for row in part]
-                if times[0][0] is None:
-                    state = times[0][1:]
-                    continue
-                if last is not None:
-                    yield (*key, last, *state[:_FIGURES], *rest)
-                state, last = rule.step(state, [t[0] for t in times]), batch
-            yield (*key, last, *state)
-
-    def table(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+    def fold(rows: pa.RecordBatch, starts: list[int], new_key: list[bool], state: tuple) -> tuple[pa.RecordBatch, tuple]:
+        """Apply the rule to the arrival batches between ``starts``; ``new_key`` tells those that begin a key."""
+        stored = rows.column(3).is_null().to_pylist()
+        times = rows.column(3).fill_null(0).to_pylist()
+        places, figures, others = [], [], []
+        nothing = (None,) * (len(schema) - 3 - _FIGURES)
+        for low, high, is_new, is_last in zip(starts, starts[1:], new_key, new_key[1:]):
+            if is_new:
+                state = rule.empty()
+            if stored[low]:
+                state = tuple(column[low].as_py() for column in rows.columns[4:])
+                continue
+            state = rule.step(state, times[low:high])
+            places.append(low)
+            figures.append(state[:_FIGURES])
+            others.append(state[_FIGURES:] if is_last else nothing)
+        given = [column.take(pa.array(places, pa.int64())) for column in rows.columns[:3]]
+        made = [*(zip(*figures) if figures else [()] * _FIGURES), *(zip(*others) if others else [()] * len(nothing))]
+        made = [pa.array(values, field.type) for values, field in zip(made, list(schema)[3:])]
+        return pa.RecordBatch.from_arrays([*given, *made], schema=schema), state
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = []
-        for row in changes(row for b in batches for row in zip(*map(_values, b.columns))):
-            out.append(row)
-            if len(out) == _ROWS_OUT:
-                yield table(out)
-                out = []
-        if out:
-            yield table(out)
+        # More rows of the last arrival batch may follow, so it waits for the next rows.
+        rest, begins_key, state = None, True, rule.empty()
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = batch if rest is None else pa.concat_batches([rest, batch])
+            starts = np.flatnonzero(_begins(rows, 3))
+            new_key = _begins(rows, 2)[starts]
+            new_key[0] = begins_key
+            done, state = fold(rows, starts.tolist(), new_key.tolist(), state)
+            yield done
+            rest, begins_key = rows.slice(starts[-1]), bool(new_key[-1])
+        if rest is not None:
+            yield fold(rest, [0, rest.num_rows], [begins_key, True], state)[0]
 
     return run

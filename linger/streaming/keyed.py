@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from linger.functions.credit import visit_array
 from linger.operators.ingest import parse_sightings, valid_sightings
@@ -58,8 +59,10 @@ class KeyedStream:
     def _advance(self, parsed: DataFrame, version: int) -> None:
         store, exact = self.store, isinstance(self.rule, DwellRule)
         if exact:
-            candidates = with_hour(distinct_sightings(valid_sightings(parsed))).persist()
-            new = unseen(store, candidates).withColumnRenamed("first_batch", "batch_id").persist()
+            candidates = with_hour(distinct_sightings(valid_sightings(parsed))).withColumnRenamed("first_batch", "batch_id").persist()
+            new = unseen(store, candidates)
+            if new is not candidates:
+                new.persist()
         else:
             # Every decoded time counts, again in each batch that brings it.
             candidates = parsed.where(F.col("reject_reason").isNull()).select(*KEYS, "ts_ms", "batch_id")
@@ -72,6 +75,10 @@ class KeyedStream:
             out = known.select(*KEYS, F.lit(0).cast("long").alias("batch_id"), *columns).schema
             for field in out:
                 field.nullable = True
+            # Sightings have no state. Where a list is null, Arrow's writer walks back over all
+            # nulls before it, so rows without lists get empty ones.
+            lists = [f.name for f in out if isinstance(f.dataType, ArrayType)]
+            rows = rows.withColumns({c: F.coalesce(c, F.array().cast("array<bigint>")) for c in lists})
             folded = (
                 rows.select(*KEYS, "batch_id", "ts_ms", *columns)
                 .repartition(*KEYS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linger.settings import work_dir
 from linger.sources.store import VersionedStore
+from linger.streaming import keyed
 from linger.streaming.dwell_state import CompatRule, DwellRule, fold_keys
 from linger.streaming.keyed import KeyedStream
 from tests.test_cases import _log
@@ -41,3 +42,35 @@ def test_repeated_micro_batch_is_only_delivered_again(spark):
             step(_log(spark).where(F.expr(part)), min(epoch, 1))
         assert got[1] == got[2] and got[0] != got[1]
         assert store.versions() == [1, 2]
+
+
+def test_result_does_not_depend_on_where_rows_are_cut():
+    rows = [("s1", mac, b, 60_000 * b + 1000 * n) for mac in ("aa", "bb") for b in range(1, 30) for n in range(3)]
+    columns = [pa.array(c) for c in zip(*rows)] + [pa.nulls(len(rows), f.type) for f in list(COMPAT)[3:]]
+    batch = pa.RecordBatch.from_arrays(columns, names=["shop_id", "mac", "batch_id", "ts_ms", *COMPAT.names[3:]])
+    results = []
+    for size in (1, 2, 7, len(rows)):
+        parts = [batch.slice(at, size) for at in range(0, len(rows), size)]
+        results.append([row for done in fold_keys(CompatRule(), COMPAT)(iter(parts)) for row in done.to_pylist()])
+    assert len(results[0]) == 58
+    assert all(r == results[0] for r in results)
+
+
+def test_sightings_reach_the_pass_without_null_lists(spark, monkeypatch):
+    def strict(rule, schema):
+        fold = fold_keys(rule, schema)
+
+        def run(batches):
+            for batch in batches:
+                nulls = [c.null_count for c in batch.columns if str(c.type).startswith("list")]
+                if not nulls or any(nulls):
+                    raise ValueError(f"null lists: {nulls}")
+                yield from fold(iter([batch]))
+
+        return run
+
+    monkeypatch.setattr(keyed, "fold_keys", strict)
+    for rule in (DwellRule(), CompatRule()):
+        step = KeyedStream(VersionedStore(spark, f"{work_dir(spark, 'lists')}/dwell"), rule, lambda updates, epoch: None)
+        step(_log(spark).where("batch_id = 0"), 0)
+        step(_log(spark).where("batch_id > 0"), 1)
