@@ -74,3 +74,13 @@ def test_sightings_reach_the_pass_without_null_lists(spark, monkeypatch):
         step = KeyedStream(VersionedStore(spark, f"{work_dir(spark, 'lists')}/dwell"), rule, lambda updates, epoch: None)
         step(_log(spark).where("batch_id = 0"), 0)
         step(_log(spark).where("batch_id > 0"), 1)
+
+
+def test_an_empty_store_costs_no_join(spark):
+    store = VersionedStore(spark, f"{work_dir(spark, 'empty')}/dwell")
+    schema = "shop_id string, mac string, ts_ms bigint"
+    rows = spark.range(100).selectExpr("'s1' AS shop_id", "string(id) AS mac", "id AS ts_ms")
+    keyed_rows = store.read_keyed("state", schema, ["shop_id", "mac"], only=rows.select("shop_id", "mac"))
+    for frame in (rows.join(store.read_all("seen", schema), ["shop_id", "mac", "ts_ms"], "left_anti"), rows.unionByName(keyed_rows)):
+        assert "Join" not in frame._jdf.queryExecution().optimizedPlan().toString()
+        assert frame.count() == 100
