@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from linger.operators import limits, reports
+from linger.operators import erasure, limits, reports
 from linger.operators.erasure import requested_devices
 from linger.operators.nightly import NightlyDwell
 from linger.plans import publish
@@ -128,3 +128,14 @@ def test_time_counted_in_two_shops(spark):
         "shop_id string, mac string, start_ts bigint, end_ts bigint",
     )
     assert {tuple(r) for r in reports.double_counted_dwell(visits).collect()} == {("a", "b", 2, 605), ("a", "c", 1, 100)}
+
+
+def test_addresses_are_searched_for_once_per_text(spark):
+    # Addresses made up for the test.
+    table = spark.createDataFrame([("x AA-bb:cc-dd:ee-01 aa:bb:cc:dd:ee:01:02",), ("none",), (None,)], "value string")
+    devices = spark.createDataFrame([("bb:cc:dd:ee:01:02",)], "mac string")
+    assert table.select(erasure.named_addresses("value")).first()[0] == ["aa:bb:cc:dd:ee:01", "bb:cc:dd:ee:01:02"]
+    kept, counts = erasure.erase(table, "value", devices)
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    assert kept.orderBy("value").collect() == [(None,), ("none",)]
+    assert counts.collect() == [("bb:cc:dd:ee:01:02", 1)]
