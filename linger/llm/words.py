@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow.compute as pc
 # Bytes of text that are handled at once; a longer text is handled alone.
 BLOCK_BYTES = 1 << 19
 _SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
+_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _BYTES = np.random.default_rng(11).integers(0, 2**64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -39,13 +41,19 @@ class SpanHash:
 
 
 class Words:
-    """The words of some texts in a row: their hashes, bounds in ``data`` and text numbers."""
+    """The words of some texts in a row: their hashes, bounds in ``data`` and text numbers.
 
-    def __init__(self, texts: list[bytes]):
+    One of the bytes ``marks`` begins another word if it follows an ASCII letter.
+    """
+
+    def __init__(self, texts: list[bytes], marks: bytes = b""):
         joined = b"\n".join(texts)
         self.data = joined
         data = np.frombuffer(joined, np.uint8)
         edges = np.flatnonzero(np.diff(np.r_[True, _SPACE[data], True]))
+        if marks:
+            cuts = np.flatnonzero(_LETTER[data[:-1]] & np.isin(np.arange(256), list(marks))[data[1:]]) + 1
+            edges = np.sort(np.r_[edges, cuts, cuts], kind="stable")
         self.starts, self.ends = edges[::2], edges[1::2]
         self.hashes = SpanHash(_BYTES[data]).of(self.starts, self.ends)
         borders = np.cumsum([len(t) + 1 for t in texts])

@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer, models
 
-from linger.llm import decontaminate, jobs, pieces, quality, repeats, secrets, simhash, token_records
+from linger.llm import decontaminate, jobs, pieces, quality, repeats, secrets, simhash, token_records, tokens
 from linger.llm.merge_sort import common_prefix, front_code, merge_runs
 from linger.llm.shipping import ship_package
 from linger.settings import work_dir
@@ -63,6 +63,18 @@ def test_repeated_passages_are_removed_exactly(spark):
             assert (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) == want[r["doc_id"]]
 
 
+def test_words_that_differ_in_case_or_a_mark_are_encoded_once():
+    definition = jobs.tokenizer_json()
+    whole, encoder = Tokenizer.from_str(definition), tokens.WordEncoder(definition)
+    encoder.encode([b"Harbour harbour, HARBOUR. harbour"])
+    assert len(encoder.hashes) == 3
+    # Made up: marks that merge with small letters only, special tokens, and the separator between joined words.
+    held = ["H\u0331. h\u0331", "<|ENDOFTEXT|>.a <|endoftext|>.", "a\x01b \x01", "it's.'s 'S,'ll", "\u03a3.A\u03a3.b", "I\u0307!?x.,", ""]
+    for texts in (held, *([text] for text in held)):
+        for text, ids in zip(texts, encoder.encode([text.encode() for text in texts]), strict=True):
+            assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_token_records_round_trip(spark):
     definition = jobs.tokenizer_json()
     whole, work = Tokenizer.from_str(definition), work_dir(spark, "t")
