@@ -7,13 +7,17 @@ documents that the stage before it kept, and the folder of the other tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linger.llm import decontaminate, jobs, mixing, quality, simhash
 from linger.llm.shipping import ship_package
 from linger.settings import work_dir
 
+# Bits of a document's number that hold its place in a file; the others hold the file's number.
+FILE_ROW_BITS = 40
+
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a quality rule rejects."""
@@ -21,14 +25,24 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.keep_prose(docs)
 
 
-def _numbered(docs: DataFrame, path: str) -> DataFrame:
-    """The documents as ``doc``, each with a number in ``row``.
+def _numbered(docs: DataFrame, work: str) -> DataFrame:
+    """The documents as ``doc``, each with a number in ``row``, by file and place in the file.
 
-    They are stored, because another read may cut the table's files into other splits
-    and would then number the rows differently.
+    The number stays the same if another read cuts the files into other splits, so stored
+    documents are read again and not copied. Those that are not rows of files are stored first.
     """
-    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    try:
+        place = docs.metadataColumn("_metadata")
+        docs.select(place["row_index"])
+    except AnalysisException:
+        docs.write.parquet(f"{work}/documents")
+        docs = docs.sparkSession.read.parquet(f"{work}/documents")
+        place = docs.metadataColumn("_metadata")
+    names = docs.select(place["file_path"].alias("file")).distinct()
+    names.select("file", F.row_number().over(Window.orderBy("file")).cast("long").alias("number")).write.parquet(f"{work}/files")
+    files = F.broadcast(docs.sparkSession.read.parquet(f"{work}/files"))
+    rows = docs.select(F.struct("*").alias("doc"), place["file_path"].alias("file"), place["row_index"].alias("at"))
+    return rows.join(files, "file").select((F.shiftleft("number", FILE_ROW_BITS) + F.col("at")).alias("row"), "doc")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +54,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     ship_package(spark)
     # Ids may be missing or repeated, so rows are grouped and dropped by their number.
     work = work_dir(spark, "simhash")
-    rows = _numbered(docs, f"{work}/documents")
+    rows = _numbered(docs, work)
     groups = simhash.near_duplicates(rows.select("row", "doc.text"), work, id_column="row")
     members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
@@ -61,7 +75,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     # The mix is planned on numbered rows without their texts, which are joined once.
     work = work_dir(spark, "mix")
-    rows = _numbered(docs, f"{work}/documents")
+    rows = _numbered(docs, work)
     sized = rows.select("row", "doc.doc_id", "doc.source", mixing.count_words(F.col("doc.text")).alias("size"))
     taken = mixing.mix_sources(sized, work).where("taken > 0 AND 2 * taken >= size").select("row", "place")
     return rows.join(taken, "row").select(*(F.col("doc")[c].alias(c) for c in docs.columns if c != "place"), "place")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import corpus_pipeline
 from linger.llm import mixing, simhash
@@ -76,6 +77,17 @@ def test_near_copies_do_not_depend_on_how_files_are_read(spark, monkeypatch):
     assert sorted(r["doc_id"] for r in kept) == list(range(40))
 
 
+def test_stages_keep_no_copy_of_stored_texts(spark, monkeypatch):
+    rng = random.Random(9)
+    docs = _stored(spark, [(i, prose(rng, 3000), "abc"[i % 3]) for i in range(60)])
+    size = sum(f.stat().st_size for f in Path(docs.inputFiles()[0].removeprefix("file:")).parent.glob("*.parquet"))
+    folders = []
+    monkeypatch.setattr(corpus_pipeline, "work_dir", lambda *args: folders.append(work_dir(*args)) or folders[-1])
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.mix_sources):
+        assert stage(spark, docs, "").count() >= 60
+        assert sum(f.stat().st_size for f in Path(folders[-1]).rglob("*.parquet")) < size / 2
+
+
 def test_every_stage_takes_an_empty_table(spark):
     docs = _stored(spark, [])
     for _, stage in corpus_pipeline.STAGES[:2] + corpus_pipeline.STAGES[3:]:
